@@ -1,0 +1,20 @@
+"""Join helpers that keep broadcasts behind a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast only when it has at most this many rows.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast for a dimension whose row count is checked first.
+
+    The count runs over the (small) dimension only. A larger side is left to
+    the planner, which shuffles both sides or, under adaptive execution,
+    broadcasts after measuring the real size.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
