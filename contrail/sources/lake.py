@@ -140,6 +140,7 @@ class VersionedTable:
                 df.limit(0).write.mode("append").parquet(target)
         else:
             writer.parquet(target)
+        _remember(target)
         return version
 
     def read(self, version: int | None = None) -> tuple[DataFrame, int]:
@@ -171,3 +172,73 @@ GOLD_AGGREGATES = "gold/aggregates"
 GOLD_FEATURES = "gold/features"
 QUARANTINE = "quarantine/keyless_flights"
 RUNS = "ml/runs"
+
+
+# Version directories written by this process; only these may be vacuumed.
+_CREATED_VERSION_DIRS: set[str] = set()
+
+
+def _remember(path: str) -> None:
+    _CREATED_VERSION_DIRS.add(path.rstrip("/"))
+
+
+def created_here(path: str) -> bool:
+    return path.rstrip("/") in _CREATED_VERSION_DIRS
+
+
+LISTING_SCHEMA = ("file_path string, table_path string, version bigint, partition_dir string, "
+                  "size_bytes bigint, row_count bigint, modified_at timestamp")
+
+
+def listing(spark: SparkSession, table_paths: list[str]) -> DataFrame:
+    """A file listing of versioned tables, in the shape the retention reports read.
+
+    Listing goes through the Hadoop FileSystem API on the driver (file
+    metadata only, no content); ``row_count`` is left null because counting
+    would open every file.
+    """
+    import datetime as _dt
+
+    fs = FileSystem(spark)
+    rows = []
+    for table in table_paths:
+        table = table.rstrip("/")
+        for name in fs.list_names(table):
+            m = VERSION_DIR.match(name)
+            if not m:
+                continue
+            version_dir = f"{table}/{name}"
+            it = fs._fs(version_dir).listFiles(fs._path(version_dir), True)
+            while it.hasNext():
+                st = it.next()
+                path = st.getPath().toString()
+                rel = path.split(f"/{name}/", 1)[-1]
+                parts = [p for p in rel.split("/")[:-1] if "=" in p]
+                modified = _dt.datetime.fromtimestamp(st.getModificationTime() / 1000,
+                                                      tz=_dt.timezone.utc)
+                rows.append((path, table, int(m.group(1)), "/".join(parts) or None,
+                             int(st.getLen()), None, modified))
+    return spark.createDataFrame(rows, LISTING_SCHEMA)
+
+
+def reserve_version_dir(table: VersionedTable, version: int) -> str:
+    """Create an empty ``version=N`` directory for files written by other means.
+
+    The directory counts as made by this process, so vacuum may remove it.
+    """
+    path = table.version_path(version)
+    jfs = table.fs
+    jfs._fs(path).mkdirs(jfs._path(path))
+    _remember(path)
+    return path
+
+
+def delete_version_dirs(spark: SparkSession, version_dirs: list[str]) -> list[str]:
+    """Delete version directories made by this process; returns those removed."""
+    fs = FileSystem(spark)
+    removed = []
+    for d in version_dirs:
+        if created_here(d) and VERSION_DIR.match(d.rstrip("/").rsplit("/", 1)[-1]):
+            fs.delete(d)
+            removed.append(d)
+    return removed
