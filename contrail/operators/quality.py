@@ -108,8 +108,7 @@ def column_profile(df: DataFrame, session_time_zone: str = "UTC") -> DataFrame:
 
     cells = df.select(F.explode(F.array(*[typed(f, i) for i, f in enumerate(fields)])).alias("v")) \
         .select("v.*").filter(F.col("s").isNotNull() | F.col("d").isNotNull() | F.col("t").isNotNull())
-    distinct = cells.groupBy("pos", "s", "d", "t").agg().groupBy("pos").agg(
-        F.count(F.lit(1)).alias("distinct"))
+    distinct = cells.distinct().groupBy("pos").agg(F.count(F.lit(1)).alias("distinct"))
     return (per_column.join(distinct, "pos", "left")
             .select("column_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
                     F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint").alias("distinct"),
