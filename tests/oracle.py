@@ -23,7 +23,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, digits)
+        return round(v, digits) + 0.0  # -0.0 and 0.0 are the same value
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
