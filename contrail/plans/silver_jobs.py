@@ -46,13 +46,30 @@ def _loaded_before(bronze: DataFrame, at: dt.datetime) -> DataFrame:
 
 # ---------------------------------------------------------------- batch merge
 
-def merge_batch(lake: lk.Lake, bronze: DataFrame, batch: merge.Batch) -> int:
-    """Upsert one bronze batch into silver as a new version; creates silver when absent."""
-    source = silver.clean_flights(batch.rows(bronze))
+def _merged_so_far(lake: lk.Lake) -> DataFrame | None:
+    """Silver as of the last checkpointed merge, or None before the first one.
+
+    The checkpoint names the version its batch produced. A version written
+    after it (a merge that stopped before its checkpoint was saved) is
+    ignored, so that batch's rows are merged again onto the state without them.
+    """
+    state = read_checkpoint(lake)
+    if state is not None:
+        return stages.read_silver(lake, state["silver_version"])
     table = lake.table(lk.SILVER)
-    if not table.exists():
+    return stages.read_silver(lake) if table.exists() else None
+
+
+def _upsert_into_silver(lake: lk.Lake, source: DataFrame) -> int:
+    current = _merged_so_far(lake)
+    if current is None:
         return stages.write_silver(lake, source)
-    return stages.write_silver(lake, merge.upsert(stages.read_silver(lake), source))
+    return stages.write_silver(lake, merge.upsert(current, source))
+
+
+def merge_batch(lake: lk.Lake, bronze: DataFrame, batch: merge.Batch) -> int:
+    """Upsert one bronze batch into silver as a new version; creates silver when absent."""
+    return _upsert_into_silver(lake, silver.clean_flights(batch.rows(bronze)))
 
 
 def read_checkpoint(lake: lk.Lake) -> dict | None:
@@ -61,6 +78,41 @@ def read_checkpoint(lake: lk.Lake) -> dict | None:
     return json.loads(text) if text else None
 
 
+def _last_merged(lake: lk.Lake) -> merge.Batch | None:
+    state = read_checkpoint(lake)
+    if not state:
+        return None
+    return merge.Batch(dt.datetime.fromisoformat(state["loaded_at"]), state["source_file"])
+
+
+def _after(rows: DataFrame, done: merge.Batch | None) -> DataFrame:
+    """Rows of batches that sort after ``done`` in load order (ties by file name)."""
+    if done is None:
+        return rows
+    at = F.lit(done.loaded_at).cast("timestamp")
+    return rows.filter((F.col("loaded_at") > at)
+                       | ((F.col("loaded_at") == at) & (F.col("source_file") > F.lit(done.source_file))))
+
+
+def merge_new_batches(lake: lk.Lake, rows: DataFrame) -> int | None:
+    """Upsert every batch of ``rows`` not merged yet, in one rewrite of silver.
+
+    Merging batches one after another leaves, for each non-null key, the rows
+    of the latest batch holding it, and every null-key row; so the pending
+    batches are reduced to exactly that set (one shuffle on the key) and
+    upserted once. The checkpoint then names the last of them: offering the
+    same batches again merges nothing. Returns the new silver version, or
+    None when every batch was merged before.
+    """
+    pending = _after(rows, _last_merged(lake))
+    ordered = merge.batches(pending)
+    if not ordered:
+        return None
+    version = _upsert_into_silver(lake, merge.latest_batch_rows(pending))
+    _write_checkpoint(lake, ordered[-1], version)
+    return version
+
+
 def _write_checkpoint(lake: lk.Lake, batch: merge.Batch, version: int) -> None:
     state = {**batch.as_dict(), "silver_version": version}
     lk.FileSystem(lake.spark).write_text(f"{lake.root}/{CHECKPOINT}", json.dumps(state))
@@ -73,10 +125,7 @@ def merge_batches(lake: lk.Lake, bronze: DataFrame, until: dt.datetime | None =
     version commits, so a stopped run resumes after that batch: none is merged
     twice or skipped. ``until`` stops before the first batch loaded at or after it.
     """
-    state = read_checkpoint(lake)
-    done = None
-    if state:
-        done = merge.Batch(dt.datetime.fromisoformat(state["loaded_at"]), state["source_file"])
+    done = _last_merged(lake)
     listed = bronze if until is None else bronze.filter(F.col("loaded_at") < F.lit(until))
     versions = []
     for batch in merge.batches(listed):
