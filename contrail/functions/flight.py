@@ -112,3 +112,15 @@ def utc_iso_text(ts: Column | str, session_time_zone: str) -> Column:
 def shortest_number_text(x: Column | str) -> Column:
     """A number as text without a redundant ``.0`` (9.0 -> ``9``, -2.5 -> ``-2.5``)."""
     return F.regexp_replace(_col(x).cast("string"), r"\.0$", "")
+
+
+def scheduled_departure(date: Column | str, hhmm: Column | str) -> Column:
+    """Scheduled departure as a timestamp: the date's UTC midnight plus the HHMM time.
+
+    Hours are ``floor(HHMM / 100)`` and minutes ``HHMM mod 100``, so 2400 is
+    the next midnight. Built on epoch seconds, so the session zone plays no part.
+    """
+    t = _col(hhmm).cast("bigint")
+    seconds = (F.unix_date(_col(date)).cast("bigint") * 86_400 + F.floor(t / 100) * 3_600
+               + F.pmod(t, F.lit(100)) * 60)
+    return F.timestamp_seconds(seconds)
