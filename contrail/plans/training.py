@@ -14,6 +14,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -76,18 +77,41 @@ class Run:
     extra: dict
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """The rows over at least two partitions per core when they sit in fewer than one per core.
+
+    A forest makes one pass over its input per group of nodes, one task per
+    partition, so a feature table stored as one small file would train on one
+    core. Large inputs already have many partitions and are left alone. The
+    round-robin repartition sorts locally first, so retries see the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores * 2) if df.rdd.getNumPartitions() < cores else df
+
+
 def prepare(features: DataFrame, version: int) -> Prepared:
-    """Codes fitted on all rows, then the exact seeded holdout, then the input vectors."""
+    """Codes fitted on all rows, then the exact seeded holdout, then the input vectors.
+
+    The prepared rows are kept (memory, spilling to disk) because both
+    forests, their scoring and the holdout counts read them.
+    """
     n = features.count()
     encoder = modeling.fit_encoder(features)
     split = modeling.holdout_split(features, n=n)
-    return Prepared(encoder, modeling.encoded(encoder, split), version, n)
+    rows = spread(modeling.encoded(encoder, split)).persist(StorageLevel.MEMORY_AND_DISK)
+    return Prepared(encoder, rows, version, n)
+
+
+# Node statistics gathered per pass; more lets a pass split more nodes of the 50 trees.
+MAX_MEMORY_MB = 512
 
 
 def forest(task: str):
+    """A forest of the fixed parameters; node ids are cached so trees are not re-sent each pass."""
     common = dict(featuresCol="features", labelCol=LABEL[task], numTrees=NUM_TREES,
                   maxDepth=MAX_DEPTH, seed=FOREST_SEED, maxBins=MAX_BINS,
-                  featureSubsetStrategy=SUBSET_STRATEGY[task])
+                  featureSubsetStrategy=SUBSET_STRATEGY[task], cacheNodeIds=True,
+                  maxMemoryInMB=MAX_MEMORY_MB)
     if task == REGRESSION:
         return RandomForestRegressor(**common)
     return RandomForestClassifier(**common)
@@ -142,7 +166,10 @@ def train(lake: lk.Lake, tasks: list[str], version: int | None = None) -> list[R
     """Train the given forests on one feature-table version (latest by default) and record them."""
     features, v = stages.read_features(lake, version)
     prepared = prepare(features, v)
-    runs = [fit(lake, prepared, t) for t in tasks]
+    try:
+        runs = [fit(lake, prepared, t) for t in tasks]
+    finally:
+        prepared.rows.unpersist()
     record(lake, runs)
     return runs
 
