@@ -73,19 +73,21 @@ def batch_rank(bronze: DataFrame) -> DataFrame:
     return bronze.join(broadcast_if_small(ordered), BATCH_KEYS)
 
 
-def latest_batch_rows(bronze: DataFrame) -> DataFrame:
+def latest_batch_rows(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Silver as the batch-by-batch merge leaves it, computed in one pass.
 
     For each non-null key, the clean rows of the latest batch holding it; plus
     every null-key clean row. One shuffle on the key replaces the per-batch
     rewrites; useful for rebuilding silver from scratch or checking it.
+    ``carry`` names raw columns kept after the silver columns.
     """
-    clean = sv.clean_flights(batch_rank(bronze), carry=("__batch",))
+    clean = sv.clean_flights(batch_rank(bronze), carry=("__batch", *carry))
     latest = F.max("__batch").over(Window.partitionBy(KEY))
     keyed = clean.filter(F.col(KEY).isNotNull()).withColumn("__latest", latest) \
         .filter(F.col("__batch") == F.col("__latest"))
     unkeyed = clean.filter(F.col(KEY).isNull())
-    return keyed.select(*sv.SILVER_COLUMNS).unionByName(unkeyed.select(*sv.SILVER_COLUMNS))
+    columns = [*sv.SILVER_COLUMNS, *carry]
+    return keyed.select(*columns).unionByName(unkeyed.select(*columns))
 
 
 def corrected_flights(bronze: DataFrame) -> DataFrame:

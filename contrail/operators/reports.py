@@ -163,3 +163,48 @@ def delay_histogram_by_carrier(silver: DataFrame, width: int = 15, low: int = -6
     # The window runs over the aggregated bins (carriers x bins), not over flights.
     per_carrier = Window.partitionBy("Airline")
     return counts.withColumn("share", F.col("flights") / F.sum("flights").over(per_carrier))
+
+
+# Columns that tell one leg of an aircraft's day from another.
+LEG_COLUMNS = ["Tail_Number", "date", "CRSDepTime", "Origin", "Dest", "Airline", "flight_id",
+               "DepDelay", "ArrDelay"]
+
+
+def delay_carryover(legs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Per carrier: how often a late inbound leg is followed by a late departure.
+
+    ``legs`` are merged silver rows carrying ``Tail_Number`` and
+    ``CRSDepTime``. Rows without a tail number, date or scheduled time cannot
+    be placed in an aircraft's day and are left out; in particular, null tail
+    numbers never form one giant group. Exact repeated legs count once. Each
+    aircraft's day is ordered by scheduled time, ties broken by the remaining
+    leg columns so the order is total. A leg's inbound is the previous leg of
+    that aircraft that day: late when its arrival delay is above
+    ``threshold``, on time when at or below. The window partitions on
+    (tail, date), a handful of legs each, so no task holds a hot group.
+    """
+    placed = legs.select(*LEG_COLUMNS).filter(
+        F.col("Tail_Number").isNotNull() & F.col("date").isNotNull()
+        & F.col("CRSDepTime").isNotNull()).dropDuplicates()
+    order = Window.partitionBy("Tail_Number", "date").orderBy(
+        *[F.asc_nulls_first(c) for c in LEG_COLUMNS[2:]])
+    inbound = F.lag("ArrDelay").over(order)
+    seq = placed.withColumn("inbound_arr_delay", inbound)
+    late_in = F.col("inbound_arr_delay") > threshold
+    on_time_in = F.col("inbound_arr_delay") <= threshold
+    late_out = F.col("DepDelay") > threshold
+    counts = seq.groupBy("Airline").agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.count_if(late_in).alias("late_inbound"),
+        F.count_if(late_in & late_out).alias("late_after_late_inbound"),
+        F.count_if(on_time_in).alias("on_time_inbound"),
+        F.count_if(on_time_in & late_out).alias("late_after_on_time_inbound"))
+
+    def rate(part: str, whole: str) -> F.Column:
+        return F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+
+    return counts.select(
+        "Airline", "legs", "late_inbound", "late_after_late_inbound", "on_time_inbound",
+        "late_after_on_time_inbound",
+        rate("late_after_late_inbound", "late_inbound").alias("carryover_rate"),
+        rate("late_after_on_time_inbound", "on_time_inbound").alias("baseline_rate"))

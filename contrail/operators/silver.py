@@ -47,7 +47,7 @@ def clean_flights(bronze: DataFrame, strict_dates: bool = True,
     fail the job instead of producing a null date. ``carry`` names extra bronze
     columns (such as ``source_file``) appended after the silver columns.
     """
-    kept = not_cancelled(bronze.select(*RAW_INPUTS, *carry))
+    kept = not_cancelled(bronze.select(*RAW_INPUTS, *[c for c in carry if c not in RAW_INPUTS]))
     date = ff.strict_flight_date("FlightDate") if strict_dates else ff.flight_date("FlightDate")
     staged = kept.withColumns({
         "date": date,

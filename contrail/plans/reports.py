@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import gold, quality, reports, silver
+from contrail.operators import gold, merge, quality, reports, silver
 from contrail.plans import stages
 from contrail.sources import lake as lk
 from contrail.sources import tables
@@ -297,3 +297,52 @@ def quarantine_keyless_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     table = lake.table(lk.QUARANTINE)
     table.write(silver.keyless_flights(_bronze(spark, data_dir)))
     return table.read()[0]
+
+
+def aircraft_delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-inbound carry-over per carrier, over silver as the batch merge leaves it."""
+    legs = merge.latest_batch_rows(_bronze(spark, data_dir), carry=("Tail_Number", "CRSDepTime"))
+    return reports.delay_carryover(legs)
+
+
+AIRCRAFT_DELAY_CARRYOVER_SQL = """
+WITH ranked AS (
+  SELECT *, dense_rank() OVER (ORDER BY loaded_at, source_file) AS batch_no
+  FROM flight_records WHERE Cancelled = 0
+),
+keyed AS (
+  SELECT *, FlightDate || '_' || IATA_Code_Marketing_Airline || '_' || Origin || '_' || Dest || '_'
+              || CAST(CRSDepTime AS VARCHAR) AS flight_id,
+         CASE WHEN regexp_full_match(FlightDate, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+              THEN CAST(try_strptime(FlightDate, '%Y-%m-%d') AS DATE) END AS date
+  FROM ranked
+),
+merged AS (
+  SELECT * FROM (SELECT *, max(batch_no) OVER (PARTITION BY flight_id) AS latest FROM keyed)
+  WHERE flight_id IS NULL OR batch_no = latest
+),
+legs AS (
+  SELECT DISTINCT Tail_Number, date, CRSDepTime, Origin, Dest,
+         IATA_Code_Marketing_Airline AS Airline, flight_id, DepDelay, ArrDelay
+  FROM merged WHERE Tail_Number IS NOT NULL AND date IS NOT NULL AND CRSDepTime IS NOT NULL
+),
+seq AS (
+  SELECT *, lag(ArrDelay) OVER (PARTITION BY Tail_Number, date
+      ORDER BY CRSDepTime, Origin NULLS FIRST, Dest NULLS FIRST, Airline NULLS FIRST,
+               flight_id NULLS FIRST, DepDelay NULLS FIRST, ArrDelay NULLS FIRST) AS inbound
+  FROM legs
+),
+counts AS (
+  SELECT Airline, count(*) AS legs,
+         count(*) FILTER (WHERE inbound > 15) AS late_inbound,
+         count(*) FILTER (WHERE inbound > 15 AND DepDelay > 15) AS late_after_late_inbound,
+         count(*) FILTER (WHERE inbound <= 15) AS on_time_inbound,
+         count(*) FILTER (WHERE inbound <= 15 AND DepDelay > 15) AS late_after_on_time_inbound
+  FROM seq GROUP BY Airline
+)
+SELECT *,
+       CASE WHEN late_inbound > 0 THEN late_after_late_inbound / late_inbound END AS carryover_rate,
+       CASE WHEN on_time_inbound > 0 THEN late_after_on_time_inbound / on_time_inbound END
+         AS baseline_rate
+FROM counts
+"""

@@ -25,6 +25,7 @@ CASES = [
     (R.carrier_code_anomalies, R.CARRIER_CODE_ANOMALIES_SQL),
     (R.validate_flight_dates, R.VALIDATE_FLIGHT_DATES_SQL),
     (R.duplicate_flight_ids, R.DUPLICATE_FLIGHT_IDS_SQL),
+    (R.aircraft_delay_carryover, R.AIRCRAFT_DELAY_CARRYOVER_SQL),
 ]
 
 
@@ -43,3 +44,29 @@ def test_summary_is_sorted_worst_first(spark, small_dir):
     rest = means[len(nulls):]
     assert rest == sorted(rest, reverse=True)
     assert all(r.total_flights > 10 for r in rows)
+
+
+def test_carryover_orders_each_aircraft_day_and_skips_unplaced_legs(spark):
+    import datetime as dt
+
+    from contrail.operators import reports as ops
+
+    d = dt.date(2022, 5, 1)
+    cols = ("Tail_Number string, date date, CRSDepTime bigint, Origin string, Dest string, "
+            "Airline string, flight_id string, DepDelay double, ArrDelay double")
+    # Made-up legs of two aircraft; N1's second leg is repeated, N3 has no tail number.
+    legs = spark.createDataFrame([
+        ("N1", d, 700, "XAA", "XBB", "AA", "k1", 0.0, 20.0),
+        ("N1", d, 1000, "XBB", "XCC", "AA", "k2", 30.0, 5.0),
+        ("N1", d, 1000, "XBB", "XCC", "AA", "k2", 30.0, 5.0),
+        ("N1", d, 1300, "XCC", "XAA", "AA", "k3", 16.0, None),
+        ("N1", d, 1600, "XAA", "XBB", "AA", "k4", 40.0, 1.0),
+        ("N2", d, 800, "XAA", "XBB", "BB", "k5", 1.0, 2.0),
+        ("N2", d, 900, "XBB", "XAA", "BB", "k6", 2.0, 2.0),
+        (None, d, 900, "XBB", "XAA", "BB", "k7", 90.0, 90.0),
+    ], cols)
+    got = {r.Airline: tuple(r)[1:] for r in ops.delay_carryover(legs).collect()}
+    # AA: k2 follows a late arrival and leaves late; k3 follows an on-time one and leaves
+    # late; k4 follows an unknown arrival and counts in neither.
+    assert got["AA"] == (4, 1, 1, 1, 1, 1.0, 1.0)
+    assert got["BB"] == (2, 0, 0, 1, 0, None, 0.0)
