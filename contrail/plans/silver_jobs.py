@@ -46,8 +46,8 @@ def _loaded_before(bronze: DataFrame, at: dt.datetime) -> DataFrame:
 
 # ---------------------------------------------------------------- batch merge
 
-def _merged_so_far(lake: lk.Lake) -> DataFrame | None:
-    """Silver as of the last checkpointed merge, or None before the first one.
+def _merged_version(lake: lk.Lake) -> int | None:
+    """The silver version of the last checkpointed merge, or None before the first one.
 
     The checkpoint names the version its batch produced. A version written
     after it (a merge that stopped before its checkpoint was saved) is
@@ -55,16 +55,12 @@ def _merged_so_far(lake: lk.Lake) -> DataFrame | None:
     """
     state = read_checkpoint(lake)
     if state is not None:
-        return stages.read_silver(lake, state["silver_version"])
-    table = lake.table(lk.SILVER)
-    return stages.read_silver(lake) if table.exists() else None
+        return state["silver_version"]
+    return lake.table(lk.SILVER).latest_version()
 
 
 def _upsert_into_silver(lake: lk.Lake, source: DataFrame) -> int:
-    current = _merged_so_far(lake)
-    if current is None:
-        return stages.write_silver(lake, source)
-    return stages.write_silver(lake, merge.upsert(current, source))
+    return stages.upsert_silver(lake, _merged_version(lake), source)
 
 
 def merge_batch(lake: lk.Lake, bronze: DataFrame, batch: merge.Batch) -> int:
@@ -160,7 +156,7 @@ def upsert_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = _bronze(spark, data_dir)
     stages.write_silver(lake, silver.clean_flights(_loaded_before(bronze, UPSERT_SPLIT)))
     source = silver.clean_flights(bronze.filter(F.col("loaded_at") >= F.lit(UPSERT_SPLIT)))
-    stages.write_silver(lake, merge.upsert(stages.read_silver(lake), source))
+    stages.upsert_silver(lake, lake.table(lk.SILVER).latest_version(), source)
     return stages.read_silver(lake)
 
 

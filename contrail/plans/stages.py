@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from contrail.operators import gold
+from contrail.operators import gold, merge
 from contrail.operators.silver import PARTITION_COLUMNS, clean_flights, to_silver_order
 from contrail.session import fresh_dir
 from contrail.sources import lake as lk
@@ -20,6 +22,47 @@ def write_silver(lake: lk.Lake, silver: DataFrame) -> int:
     return lake.table(lk.SILVER).write(silver, partition_by=PARTITION_COLUMNS)
 
 
+# Directory name Spark gives a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_dir(row: Row) -> str:
+    """``year=Y/month=M`` of one (year, month) row, as Spark names it on write."""
+    return "/".join(f"{c}={NULL_PARTITION if row[c] is None else row[c]}"
+                    for c in PARTITION_COLUMNS)
+
+
+def _in_partitions(rows: list[Row]):
+    cond = F.lit(False)
+    for r in rows:
+        cond = cond | (F.col("year").eqNullSafe(F.lit(r.year).cast("int"))
+                       & F.col("month").eqNullSafe(F.lit(r.month).cast("int")))
+    return cond
+
+
+def upsert_silver(lake: lk.Lake, base: int | None, source: DataFrame) -> int:
+    """Upsert silver rows into version ``base`` of silver; returns the new version.
+
+    A non-null flight key embeds its FlightDate text, so every row it can
+    match lies in the same year-month partition as the source row. Only the
+    partitions the source touches are read (partition pruning) and rewritten;
+    the new version shares every other partition with ``base``. With no base,
+    the source is written as the first version.
+    """
+    if base is None:
+        return write_silver(lake, source)
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # One row per year-month: at most a few hundred for decades of flights.
+        touched = source.select(*PARTITION_COLUMNS).distinct().collect()
+        current = read_silver(lake, base).filter(_in_partitions(touched))
+        return lake.table(lk.SILVER).write_partitions(
+            merge.upsert(current, source), PARTITION_COLUMNS, base,
+            [partition_dir(r) for r in touched])
+    finally:
+        source.unpersist()
+
+
 def read_silver(lake: lk.Lake, version: int | None = None) -> DataFrame:
     """Silver rows of a version (latest by default), columns in silver order."""
     df, _ = lake.table(lk.SILVER).read(version)

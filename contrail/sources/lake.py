@@ -9,6 +9,11 @@ Layout, with no log or manifest beyond Spark's own commit marker:
 * The current state is the highest committed version. A new write always goes
   to one above the highest directory present, so a job never overwrites the
   version it is reading.
+* A partitioned version may rewrite only some partitions. Its
+  ``_partitions.json`` manifest then maps every partition directory
+  (``year=Y/month=M``) to the version whose directory holds its files, so
+  untouched partitions are shared with earlier versions instead of copied.
+  The manifest is written before the data and the commit marker after it.
 
 Paths go through the Hadoop FileSystem API, so any Hadoop-compatible store
 (HDFS, object stores, local disk) works the same.
@@ -16,6 +21,7 @@ Paths go through the Hadoop FileSystem API, so any Hadoop-compatible store
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass
 
@@ -23,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 VERSION_DIR = re.compile(r"^version=(\d+)$")
 SUCCESS_MARKER = "_SUCCESS"
+MANIFEST = "_partitions.json"
 
 
 class FileSystem:
@@ -58,6 +65,16 @@ class FileSystem:
             out.append((status.getPath().toString(), int(status.getLen())))
         return out
 
+    def mkdirs(self, path: str) -> None:
+        self._fs(path).mkdirs(self._path(path))
+
+    def list_dirs(self, path: str) -> list[str]:
+        """Names of the sub-directories of ``path``."""
+        if not self.exists(path):
+            return []
+        return [s.getPath().getName() for s in self._fs(path).listStatus(self._path(path))
+                if s.isDirectory()]
+
     def delete(self, path: str) -> bool:
         return bool(self._fs(path).delete(self._path(path), True))
 
@@ -136,6 +153,58 @@ class VersionedTable:
         _remember(target)
         return version
 
+    def write_partitions(self, df: DataFrame, partition_by: list[str], base: int,
+                         replaced: list[str]) -> int:
+        """Write the next version by replacing some partitions of version ``base``.
+
+        ``replaced`` names the partition directories (``year=Y/month=M``) that
+        ``df`` rewrites whole; every row of ``df`` must fall in one of them.
+        The other partitions of ``base`` are shared, not copied: the new
+        version's manifest points them at the directories already holding
+        them. The manifest goes in first and Spark's commit marker last, so a
+        stopped write leaves an uncommitted directory that readers ignore.
+        """
+        mapping = {p: v for p, v in self.partition_map(base).items() if p not in set(replaced)}
+        if not mapping and not replaced:
+            return self.write(df, partition_by=partition_by)
+        version = self.next_version()
+        target = self.version_path(version)
+        mapping.update({p: version for p in replaced})
+        fs = self.fs
+        fs.mkdirs(target)
+        _remember(target)
+        fs.write_text(f"{target}/{MANIFEST}", json.dumps(dict(sorted(mapping.items()))))
+        df.write.mode("append").partitionBy(*partition_by).parquet(target)
+        if not fs.exists(f"{target}/{SUCCESS_MARKER}"):
+            fs.write_text(f"{target}/{SUCCESS_MARKER}", "")
+        return version
+
+    def manifest(self, version: int) -> dict[str, int] | None:
+        """The partition manifest of a version that shares partitions, else None."""
+        text = self.fs.read_text(f"{self.version_path(version)}/{MANIFEST}")
+        return {p: int(v) for p, v in json.loads(text).items()} if text else None
+
+    def partition_map(self, version: int) -> dict[str, int]:
+        """Every partition directory of a version and the version whose directory holds it."""
+        found = self.manifest(version)
+        if found is not None:
+            return found
+        return {p: version for p in _leaf_partitions(self.fs, self.version_path(version))}
+
+    def data_dirs(self, version: int) -> list[str]:
+        """Directories holding a version's files: its own, or its manifest's partitions."""
+        found = self.manifest(version)
+        if found is None:
+            return [self.version_path(version)]
+        return [f"{self.version_path(v)}/{p}" for p, v in sorted(found.items())]
+
+    def referenced_versions(self) -> set[int]:
+        """Versions holding partitions that another committed version still reads."""
+        used: set[int] = set()
+        for v in self.versions():
+            used |= {held for held in (self.manifest(v) or {}).values() if held != v}
+        return used
+
     def read(self, version: int | None = None) -> tuple[DataFrame, int]:
         """The rows of ``version`` (the latest committed when None) and its number."""
         if version is None:
@@ -144,8 +213,27 @@ class VersionedTable:
                 raise FileNotFoundError(f"table {self.path} has no committed version")
         elif version not in self.versions():
             raise FileNotFoundError(f"table {self.path} has no committed version {version}")
-        target = self.version_path(version)
-        return self.spark.read.option("basePath", target).parquet(target), version
+        found = self.manifest(version)
+        if found is None:
+            target = self.version_path(version)
+            return self.spark.read.option("basePath", target).parquet(target), version
+        # Partition paths below the table root: ``version`` reads as one more
+        # partition column, dropped here; filters on the others still prune.
+        paths = self.data_dirs(version)
+        df = self.spark.read.option("basePath", self.path).parquet(*paths).drop("version")
+        return df, version
+
+
+def _leaf_partitions(fs: FileSystem, root: str, prefix: str = "") -> list[str]:
+    """Partition directories (``a=1/b=2``) below ``root``, deepest level only."""
+    found = []
+    for name in fs.list_dirs(f"{root}/{prefix}" if prefix else root):
+        if "=" not in name or name.startswith(("_", ".")):
+            continue
+        rel = f"{prefix}{name}"
+        deeper = _leaf_partitions(fs, root, f"{rel}/")
+        found.extend(deeper or [rel])
+    return found
 
 
 class Lake:
@@ -231,7 +319,13 @@ def delete_version_dirs(spark: SparkSession, version_dirs: list[str]) -> list[st
     fs = FileSystem(spark)
     removed = []
     for d in version_dirs:
-        if created_here(d) and VERSION_DIR.match(d.rstrip("/").rsplit("/", 1)[-1]):
-            fs.delete(d)
-            removed.append(d)
+        table_dir, name = d.rstrip("/").rsplit("/", 1)
+        m = VERSION_DIR.match(name)
+        if not (created_here(d) and m):
+            continue
+        # A directory still holding partitions of a newer version is kept whole.
+        if int(m.group(1)) in VersionedTable(spark, table_dir).referenced_versions():
+            continue
+        fs.delete(d)
+        removed.append(d)
     return removed

@@ -81,3 +81,29 @@ def test_reading_latest_gives_newest_version(spark, small_dir):
     assert {r.version for r in S.read_versioned(table).select("version").distinct().collect()} == {1}
     assert table.versions() == [0, 1]
     assert isinstance(table, lk.VersionedTable)
+
+
+def test_batch_merge_rewrites_only_touched_partitions(spark, small_dir):
+    lake = stages.new_lake(spark)
+    versions = S.merge_batches(lake, tables.flight_records(spark, small_dir))
+    table = lake.table(lk.SILVER)
+    last = versions[-1]
+    mapping = table.manifest(last)
+    own = {p for p, v in mapping.items() if v == last}
+    assert own and len(own) < len(mapping)
+    written = {p.split(f"version={last}/", 1)[1].rsplit("/", 1)[0]
+               for p, _ in table.fs.list_files(table.version_path(last)) if p.endswith(".parquet")}
+    assert written == own
+    # A month read through the manifest still opens only that month's files.
+    shared_part = next(p for p, v in sorted(mapping.items()) if v < last and "__HIVE" not in p)
+    year, month = (int(kv.split("=")[1]) for kv in shared_part.split("/"))
+    df = S.scan_period(lake, year, month)
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    part_files = [p for p, _ in table.fs.list_files(f"{table.version_path(mapping[shared_part])}/{shared_part}")
+                  if p.endswith(".parquet")]
+    assert scan.metrics().apply("numFiles").value() == len(part_files)
+    # Directories holding shared partitions are never vacuumed.
+    shared = sorted(table.referenced_versions())
+    assert lk.delete_version_dirs(spark, [table.version_path(v) for v in shared]) == []
+    assert all(table.fs.exists(table.version_path(v)) for v in shared)
