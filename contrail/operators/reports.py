@@ -208,3 +208,52 @@ def delay_carryover(legs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         "late_after_on_time_inbound",
         rate("late_after_late_inbound", "late_inbound").alias("carryover_rate"),
         rate("late_after_on_time_inbound", "on_time_inbound").alias("baseline_rate"))
+
+
+# Width of one band of straight-line route distance, in miles.
+DISTANCE_BAND_MILES = 250
+
+
+def route_distance_band_delay(silver: DataFrame, airports: DataFrame,
+                              band_miles: int = DISTANCE_BAND_MILES) -> DataFrame:
+    """Per band of straight-line route distance: routes, flights, mean delays, delay made up.
+
+    The distance of a route is the plane-map distance between its two airports'
+    ``x_miles``/``y_miles``. Flights are first reduced to one row of counts and sums
+    per route (partial aggregation before the shuffle, so a hub's routes collapse
+    per task), and only that route table meets the airport positions, broadcast
+    behind a size check. Routes with an airport missing from ``airports`` have no
+    distance and are left out. ``avg_recovered`` is the mean of departure minus
+    arrival delay over flights with both known: minutes made up in the air.
+    """
+    both = F.col("DepDelay").isNotNull() & F.col("ArrDelay").isNotNull()
+    per_route = (silver.filter(F.col("route").isNotNull())
+                 .groupBy("route", "Origin", "Dest")
+                 .agg(F.count(F.lit(1)).alias("flights"),
+                      F.count("DepDelay").alias("dep_known"),
+                      F.sum("DepDelay").alias("dep_sum"),
+                      F.count("ArrDelay").alias("arr_known"),
+                      F.sum("ArrDelay").alias("arr_sum"),
+                      F.count_if(both).alias("both_known"),
+                      F.sum(F.when(both, F.col("DepDelay") - F.col("ArrDelay"))).alias("gain_sum")))
+    spots = airports.select("airport_code", "x_miles", "y_miles")
+    origin = broadcast_if_small(spots.toDF("Origin", "ox", "oy"))
+    dest = broadcast_if_small(spots.toDF("Dest", "dx", "dy"))
+    miles = F.sqrt((F.col("ox") - F.col("dx")) ** 2 + (F.col("oy") - F.col("dy")) ** 2)
+    banded = (per_route.join(origin, "Origin").join(dest, "Dest")
+              .withColumn("band_start_miles",
+                          (F.floor(miles / band_miles) * band_miles).cast("int")))
+
+    def mean(total: str, n: str) -> F.Column:
+        return F.when(F.sum(n) > 0, F.sum(total) / F.sum(n))
+
+    return (banded.groupBy("band_start_miles")
+            .agg(F.count(F.lit(1)).alias("routes"),
+                 F.sum("flights").alias("flights"),
+                 F.sum("arr_known").alias("arr_known"),
+                 mean("dep_sum", "dep_known").alias("avg_dep_delay"),
+                 mean("arr_sum", "arr_known").alias("avg_arr_delay"),
+                 mean("gain_sum", "both_known").alias("avg_recovered"))
+            .withColumn("band_end_miles", F.col("band_start_miles") + F.lit(band_miles))
+            .select("band_start_miles", "band_end_miles", "routes", "flights", "arr_known",
+                    "avg_dep_delay", "avg_arr_delay", "avg_recovered"))

@@ -346,3 +346,24 @@ SELECT *,
          AS baseline_rate
 FROM counts
 """
+
+
+def route_distance_band_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delays and delay made up in the air per 250-mile band of route distance."""
+    return reports.route_distance_band_delay(_silver(spark, data_dir),
+                                             tables.airports(spark, data_dir))
+
+
+ROUTE_DISTANCE_BAND_DELAY_SQL = SILVER_ROWS_SQL + """
+SELECT CAST(floor(sqrt((o.x_miles - d.x_miles) ^ 2 + (o.y_miles - d.y_miles) ^ 2) / 250) AS INT)
+         * 250 AS band_start_miles,
+       CAST(floor(sqrt((o.x_miles - d.x_miles) ^ 2 + (o.y_miles - d.y_miles) ^ 2) / 250) AS INT)
+         * 250 + 250 AS band_end_miles,
+       count(DISTINCT s.route) AS routes, count(*) AS flights, count(ArrDelay) AS arr_known,
+       avg(DepDelay) AS avg_dep_delay, avg(ArrDelay) AS avg_arr_delay,
+       avg(CASE WHEN DepDelay IS NOT NULL AND ArrDelay IS NOT NULL THEN DepDelay - ArrDelay END)
+         AS avg_recovered
+FROM silver s JOIN airports o ON s.Origin = o.airport_code JOIN airports d ON s.Dest = d.airport_code
+WHERE s.route IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -26,6 +26,7 @@ CASES = [
     (R.validate_flight_dates, R.VALIDATE_FLIGHT_DATES_SQL),
     (R.duplicate_flight_ids, R.DUPLICATE_FLIGHT_IDS_SQL),
     (R.aircraft_delay_carryover, R.AIRCRAFT_DELAY_CARRYOVER_SQL),
+    (R.route_distance_band_delay, R.ROUTE_DISTANCE_BAND_DELAY_SQL),
 ]
 
 
