@@ -257,3 +257,54 @@ def route_distance_band_delay(silver: DataFrame, airports: DataFrame,
             .withColumn("band_end_miles", F.col("band_start_miles") + F.lit(band_miles))
             .select("band_start_miles", "band_end_miles", "routes", "flights", "arr_known",
                     "avg_dep_delay", "avg_arr_delay", "avg_recovered"))
+
+
+# Cancellation codes of the flight records and what each stands for.
+CANCELLATION_CODES = {"carrier": "A", "weather": "B", "nas": "C", "security": "D"}
+
+
+def cancellation_cause_breakdown(bronze: DataFrame) -> DataFrame:
+    """Per carrier, year and month of cancelled raw rows: cancellations by cause code.
+
+    Rows count as in :func:`cancellation_rate` (raw rows, readable date), so the
+    causes split its ``cancelled`` column; ``no_code`` holds rows whose code is
+    missing or not one of A to D.
+    """
+    code = F.col("CancellationCode")
+    rows = (bronze.select("IATA_Code_Marketing_Airline", "FlightDate", "Cancelled",
+                          "CancellationCode")
+            .filter(ff.cancelled_is("Cancelled", 1, dict(bronze.dtypes)["Cancelled"]))
+            .withColumn("date", ff.flight_date("FlightDate"))
+            .filter(F.col("date").isNotNull()))
+    known = list(CANCELLATION_CODES.values())
+    return (rows.groupBy(F.col("IATA_Code_Marketing_Airline").alias("Airline"),
+                         F.year("date").alias("year"), F.month("date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("cancelled"),
+                 *[F.count_if(code == F.lit(c)).alias(name)
+                   for name, c in CANCELLATION_CODES.items()],
+                 F.count_if(code.isNull() | ~code.isin(*known)).alias("no_code")))
+
+
+# A taxi-out longer than this many minutes counts as a congested departure.
+LONG_TAXI_OUT_MINUTES = 30
+
+
+def taxi_out_by_origin_hour(bronze: DataFrame) -> DataFrame:
+    """Per origin airport and scheduled hour of flown rows: ground congestion.
+
+    Departures, departures with a known taxi-out, mean and longest taxi-out
+    minutes, and the share of known taxi-outs over 30 minutes. One partial
+    aggregation per task absorbs the hub's bank hours before the shuffle.
+    """
+    taxi = F.col("TaxiOut")
+    rows = (not_cancelled(bronze.select("Origin", "CRSDepTime", "Cancelled", "TaxiOut"))
+            .withColumn("hour", ff.hour_of("CRSDepTime"))
+            .filter(F.col("Origin").isNotNull() & F.col("hour").isNotNull()))
+    return rows.groupBy("Origin", "hour").agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.count(taxi).alias("taxi_known"),
+        F.avg(taxi).alias("avg_taxi_out"),
+        F.max(taxi).alias("max_taxi_out"),
+        _share(taxi > LONG_TAXI_OUT_MINUTES).alias("long_taxi_share"),
+    )
+

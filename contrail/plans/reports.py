@@ -367,3 +367,36 @@ FROM silver s JOIN airports o ON s.Origin = o.airport_code JOIN airports d ON s.
 WHERE s.route IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def cancellation_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled raw rows per carrier and month, split by cancellation code."""
+    return reports.cancellation_cause_breakdown(_bronze(spark, data_dir))
+
+
+def taxi_out_by_origin_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi-out minutes per origin airport and scheduled hour of flown rows."""
+    return reports.taxi_out_by_origin_hour(_bronze(spark, data_dir))
+
+
+CANCELLATION_CAUSE_BREAKDOWN_SQL = BRONZE_DATES_SQL + """
+SELECT IATA_Code_Marketing_Airline AS Airline, CAST(year(parsed_date) AS INT) AS year,
+       CAST(month(parsed_date) AS INT) AS month, count(*) AS cancelled,
+       count(*) FILTER (WHERE CancellationCode = 'A') AS carrier,
+       count(*) FILTER (WHERE CancellationCode = 'B') AS weather,
+       count(*) FILTER (WHERE CancellationCode = 'C') AS nas,
+       count(*) FILTER (WHERE CancellationCode = 'D') AS security,
+       count(*) FILTER (WHERE CancellationCode IS NULL
+                        OR CancellationCode NOT IN ('A', 'B', 'C', 'D')) AS no_code
+FROM dated WHERE Cancelled = 1 AND parsed_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+TAXI_OUT_BY_ORIGIN_HOUR_SQL = """
+SELECT Origin, CAST(floor(CRSDepTime / 100) AS INT) AS hour, count(*) AS departures,
+       count(TaxiOut) AS taxi_known, avg(TaxiOut) AS avg_taxi_out, max(TaxiOut) AS max_taxi_out,
+       avg(CAST(TaxiOut > 30 AS DOUBLE)) AS long_taxi_share
+FROM flight_records
+WHERE Cancelled = 0 AND Origin IS NOT NULL AND CRSDepTime IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -27,6 +27,8 @@ CASES = [
     (R.duplicate_flight_ids, R.DUPLICATE_FLIGHT_IDS_SQL),
     (R.aircraft_delay_carryover, R.AIRCRAFT_DELAY_CARRYOVER_SQL),
     (R.route_distance_band_delay, R.ROUTE_DISTANCE_BAND_DELAY_SQL),
+    (R.cancellation_cause_breakdown, R.CANCELLATION_CAUSE_BREAKDOWN_SQL),
+    (R.taxi_out_by_origin_hour, R.TAXI_OUT_BY_ORIGIN_HOUR_SQL),
 ]
 
 
@@ -71,3 +73,16 @@ def test_carryover_orders_each_aircraft_day_and_skips_unplaced_legs(spark):
     # late; k4 follows an unknown arrival and counts in neither.
     assert got["AA"] == (4, 1, 1, 1, 1, 1.0, 1.0)
     assert got["BB"] == (2, 0, 0, 1, 0, None, 0.0)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_cancellation_causes_split_the_cancelled_count(spark, small_dir, odd_dir, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    causes = {(r.Airline, r.year, r.month): r
+              for r in R.cancellation_cause_breakdown(spark, data_dir).collect()}
+    rates = {(r.Airline, r.year, r.month): r.cancelled
+             for r in R.cancellation_rate_by_carrier_month(spark, data_dir).collect()
+             if r.cancelled > 0}
+    assert causes.keys() == rates.keys()
+    for key, r in causes.items():
+        assert r.carrier + r.weather + r.nas + r.security + r.no_code == r.cancelled == rates[key]
