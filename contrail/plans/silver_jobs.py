@@ -111,7 +111,7 @@ def merge_new_batches(lake: lk.Lake, rows: DataFrame) -> int | None:
 
 def _write_checkpoint(lake: lk.Lake, batch: merge.Batch, version: int) -> None:
     state = {**batch.as_dict(), "silver_version": version}
-    lk.FileSystem(lake.spark).write_text(f"{lake.root}/{CHECKPOINT}", json.dumps(state))
+    lk.FileSystem(lake.spark).replace_text(f"{lake.root}/{CHECKPOINT}", json.dumps(state))
 
 
 def merge_batches(lake: lk.Lake, bronze: DataFrame, until: dt.datetime | None = None) -> list[int]:

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +86,30 @@ class FileSystem:
         finally:
             stream.close()
 
+    def replace_text(self, path: str, text: str) -> None:
+        """Write ``text`` to ``path`` so readers see the old text or the new, never a part.
+
+        The text is written to a hidden sibling, which is then renamed over the
+        target with overwrite: a single atomic rename on HDFS and local disks. A
+        crash before the rename leaves the earlier record in place.
+        """
+        jvm = self._jvm
+        fs = self._fs(path)
+        target = fs.makeQualified(self._path(path))
+        staged = jvm.org.apache.hadoop.fs.Path(
+            target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}.tmp")
+        self.write_text(staged.toString(), text)
+        try:
+            context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(),
+                                                                         self._conf)
+            rename = jvm.org.apache.hadoop.fs.Options.Rename
+            options = self.spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            context.rename(staged, target, options)
+        finally:
+            if fs.exists(staged):
+                fs.delete(staged, False)
+
     def read_text(self, path: str) -> str | None:
         if not self.exists(path):
             return None

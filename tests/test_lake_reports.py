@@ -41,3 +41,16 @@ def test_only_superseded_versions_past_the_window_expire(spark):
                                                     "t/version=0/part-0.parquet"]
     current = retention.current_versions(listing).collect()
     assert [(r.current_version, r.newer_failed) for r in current] == [(2, 1)]
+
+
+def test_replaced_text_is_whole_and_leaves_no_staged_files(spark, tmp_path):
+    from contrail.sources import lake as lk
+
+    fs = lk.FileSystem(spark)
+    target = str(tmp_path / "records" / "job.json")
+    fs.mkdirs(str(tmp_path / "records"))
+    fs.replace_text(target, '{"batch_id": 0}')
+    fs.replace_text(target, '{"batch_id": 1}')
+    assert fs.read_text(target) == '{"batch_id": 1}'
+    assert [n for n in fs.list_names(str(tmp_path / "records")) if not n.endswith(".crc")] == [
+        "job.json"]
