@@ -308,3 +308,22 @@ def taxi_out_by_origin_hour(bronze: DataFrame) -> DataFrame:
         _share(taxi > LONG_TAXI_OUT_MINUTES).alias("long_taxi_share"),
     )
 
+
+
+def diversion_rate_by_origin_month(bronze: DataFrame) -> DataFrame:
+    """Per origin airport, year and month of flown raw rows: departures and diversions.
+
+    Rows count as flown when ``Cancelled`` is 0 and the date is readable; a row
+    with a null ``Diverted`` flag counts as a departure but in neither
+    ``diverted`` nor ``flag_known``, so the rate is over rows with a known flag.
+    """
+    flag = F.col("Diverted").cast("double")
+    rows = (not_cancelled(bronze.select("Origin", "FlightDate", "Cancelled", "Diverted"))
+            .withColumn("date", ff.flight_date("FlightDate"))
+            .filter(F.col("Origin").isNotNull() & F.col("date").isNotNull()))
+    return (rows.groupBy("Origin", F.year("date").alias("year"), F.month("date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("departures"),
+                 F.count(flag).alias("flag_known"),
+                 F.count_if(flag == 1.0).alias("diverted"))
+            .withColumn("diversion_rate",
+                        F.when(F.col("flag_known") > 0, F.col("diverted") / F.col("flag_known"))))

@@ -400,3 +400,19 @@ FROM flight_records
 WHERE Cancelled = 0 AND Origin IS NOT NULL AND CRSDepTime IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def diversion_rate_by_origin_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of flown raw rows diverted per origin airport and month."""
+    return reports.diversion_rate_by_origin_month(_bronze(spark, data_dir))
+
+
+DIVERSION_RATE_BY_ORIGIN_MONTH_SQL = BRONZE_DATES_SQL + """
+SELECT Origin, CAST(year(parsed_date) AS INT) AS year, CAST(month(parsed_date) AS INT) AS month,
+       count(*) AS departures, count(Diverted) AS flag_known,
+       count(*) FILTER (WHERE Diverted = 1) AS diverted,
+       CASE WHEN count(Diverted) > 0
+            THEN count(*) FILTER (WHERE Diverted = 1) / count(Diverted) END AS diversion_rate
+FROM dated WHERE Cancelled = 0 AND Origin IS NOT NULL AND parsed_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
