@@ -327,3 +327,17 @@ def diversion_rate_by_origin_month(bronze: DataFrame) -> DataFrame:
                  F.count_if(flag == 1.0).alias("diverted"))
             .withColumn("diversion_rate",
                         F.when(F.col("flag_known") > 0, F.col("diverted") / F.col("flag_known"))))
+
+
+def weekday_delay_profile(silver: DataFrame) -> DataFrame:
+    """Per carrier and ISO weekday (Monday 1): flights, mean delays and share delayed.
+
+    A weekly pattern per carrier, for staffing and schedule padding; one partial
+    aggregation per task before a shuffle of at most seven rows per carrier.
+    """
+    return (silver.filter(F.col("Airline").isNotNull() & F.col("day_of_week").isNotNull())
+            .groupBy("Airline", "day_of_week")
+            .agg(F.count(F.lit(1)).alias("flights"),
+                 F.avg("DepDelay").alias("avg_dep_delay"),
+                 F.avg("ArrDelay").alias("avg_arr_delay"),
+                 _share(F.col("ArrDelay") > THRESHOLD).alias("delayed_share")))

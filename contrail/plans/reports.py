@@ -416,3 +416,16 @@ SELECT Origin, CAST(year(parsed_date) AS INT) AS year, CAST(month(parsed_date) A
 FROM dated WHERE Cancelled = 0 AND Origin IS NOT NULL AND parsed_date IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+def weekday_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delays and share delayed per carrier and ISO weekday."""
+    return reports.weekday_delay_profile(_silver(spark, data_dir))
+
+
+WEEKDAY_DELAY_PROFILE_SQL = SILVER_ROWS_SQL + """
+SELECT Airline, day_of_week, count(*) AS flights, avg(DepDelay) AS avg_dep_delay,
+       avg(ArrDelay) AS avg_arr_delay, avg(CAST(ArrDelay > 15 AS DOUBLE)) AS delayed_share
+FROM silver WHERE Airline IS NOT NULL AND day_of_week IS NOT NULL
+GROUP BY Airline, day_of_week
+"""

@@ -30,6 +30,7 @@ CASES = [
     (R.cancellation_cause_breakdown, R.CANCELLATION_CAUSE_BREAKDOWN_SQL),
     (R.taxi_out_by_origin_hour, R.TAXI_OUT_BY_ORIGIN_HOUR_SQL),
     (R.diversion_rate_by_origin_month, R.DIVERSION_RATE_BY_ORIGIN_MONTH_SQL),
+    (R.weekday_delay_profile, R.WEEKDAY_DELAY_PROFILE_SQL),
 ]
 
 
