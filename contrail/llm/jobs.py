@@ -12,18 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import (byte_pairs, host_reputation, mixing, near_duplicates, quality_classifier, quality_rules,
+from contrail.llm import (byte_pairs, host_reputation, language_id, mixing, near_duplicates, quality_classifier, quality_rules,
                           token_files)
 from contrail.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
              ("block", "net/es/"), ("block", "net/fr/")]
 GOOD_SCORE = 0.3
 
 
-def vocabulary_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(spark_column: str, folds: int):
@@ -68,6 +69,14 @@ def round_trip_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify every document's language, learning from three quarters of them."""
+    documents = read_table(spark, data_dir, "documents")
+    model = language_id.train_language_model(documents.where(_fold("doc_id", 4) != 2), vocabulary_path(LANGUAGE_PIECES))
+    return language_id.identify_languages(documents, model).select(
+        "doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, learning from four fifths of the labelled ones."""
     labels = read_table(spark, data_dir, "labels").where(_fold("doc_id", 5) != 0)

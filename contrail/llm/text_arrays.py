@@ -69,10 +69,14 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES
         first = last
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word (a run without ASCII white space), and the words per text."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the words per text.
+
+    ``between`` tells for each byte whether it parts words; by default ASCII white space does.
+    """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~IS_SPACE[data]
+    inside[1:-1] = ~between[data]
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     cuts = offsets[1:-1]  # neighbouring texts touch in the buffer
@@ -83,9 +87,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(ends) + 1, np.diff(np.searchsorted(starts, offsets))
 
 
+class SpanHasher:
+    """Hashes of any spans of one byte array; equal bytes hash alike wherever they stand."""
+
+    def __init__(self, data: np.ndarray):
+        powers, self._inverses = _power_tables(len(data) + 1)
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[data] * powers[:len(data)], out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix64((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; equal bytes hash alike wherever they stand."""
-    powers, inverses = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers[:len(data)], out=sums[1:])
-    return mix64((sums[ends] - sums[starts]) * inverses[starts])
+    """A 64-bit hash of the bytes of each span."""
+    return SpanHasher(data)(starts, ends)
