@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import (byte_pairs, host_reputation, language_id, mixing, near_duplicates, quality_classifier, quality_rules,
-                          token_files)
+                          secret_scan, token_files)
 from contrail.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -50,6 +50,21 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_reputation.filter_urls(pages, page_outcomes(pages, read_table(spark, data_dir, "labels")), URL_RULES)
 
 
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the secrets in every document; patterns and network are reported apart."""
+    documents = read_table(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(documents, secret_scan.train_secret_network(documents))
+    by_pattern = F.filter("spans", lambda span: span["kind"] != "model")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str):
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = map(counted, secret_scan.KINDS)
+    return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
 def store_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files and report each document as read back from them."""
     return token_files.token_files(read_table(spark, data_dir, "documents"), vocabulary_path())
