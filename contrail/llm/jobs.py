@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import (byte_pairs, host_reputation, language_id, mixing, near_duplicates, quality_classifier, quality_rules,
+from contrail.llm import (byte_pairs, host_reputation, language_id, mixing, near_duplicates, neighbor_graph, quality_classifier, quality_rules,
                           secret_scan, token_files)
 from contrail.sources.tables import read_table
 
@@ -92,6 +92,11 @@ def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame
         "doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score")
 
 
+def find_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbor_graph.nearest_vectors(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, learning from four fifths of the labelled ones."""
     labels = read_table(spark, data_dir, "labels").where(_fold("doc_id", 5) != 0)

@@ -152,6 +152,30 @@ def train_language_model(documents: DataFrame, vocabulary_path: str, sample_text
     return model
 
 
+def _likeliest(texts: pa.Array, model: PieceModel) -> tuple[list[str], list[float]]:
+    """The likeliest language of each text and its posterior probability."""
+    names, scores = [], []
+    for first, data, offsets in text_chunks(texts, _BATCH_BYTES):
+        data = LOWER[data]
+        starts, ends, counts = word_spans(data, offsets, ~_LETTER)
+        hasher = SpanHasher(data)
+        _, where, word = np.unique(hasher(starts, ends), return_index=True, return_inverse=True)
+        each = model.log_probabilities(hasher, starts[where], ends[where])
+        sums = np.vstack([np.zeros(each.shape[1]), np.cumsum(each[word], axis=0)])
+        bounds = np.concatenate([[0], np.cumsum(counts)])
+        total = (sums[bounds[1:]] - sums[bounds[:-1]]) * TEMPERATURE
+        plain = np.diff(np.concatenate([[0], np.cumsum(_ASCII_LETTER[data])])[offsets]) > 0
+        for i, row in enumerate(total):
+            if model.languages and (plain[i] or any(map(str.isalpha, texts[first + i].as_py() or ""))):
+                best = int(row.argmax())
+                names.append(model.languages[best])
+                scores.append(float(1 / np.exp(row - row[best]).sum()))
+            else:
+                names.append(UNDETERMINED)
+                scores.append(0.0)
+    return names, scores
+
+
 def identify_languages(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Name the likeliest language of each whole text: ``doc_id``, ``language`` and ``score``.
 
@@ -161,26 +185,17 @@ def identify_languages(documents: DataFrame, model: PieceModel) -> DataFrame:
     """
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, names, scores = batch.column("text"), [], []
-            for first, data, offsets in text_chunks(texts, _BATCH_BYTES):
-                data = LOWER[data]
-                starts, ends, counts = word_spans(data, offsets, ~_LETTER)
-                hasher = SpanHasher(data)
-                _, where, word = np.unique(hasher(starts, ends), return_index=True, return_inverse=True)
-                each = model.log_probabilities(hasher, starts[where], ends[where])
-                sums = np.vstack([np.zeros(each.shape[1]), np.cumsum(each[word], axis=0)])
-                bounds = np.concatenate([[0], np.cumsum(counts)])
-                total = (sums[bounds[1:]] - sums[bounds[:-1]]) * TEMPERATURE
-                plain = np.diff(np.concatenate([[0], np.cumsum(_ASCII_LETTER[data])])[offsets]) > 0
-                for i, row in enumerate(total):
-                    if model.languages and (plain[i] or any(map(str.isalpha, texts[first + i].as_py() or ""))):
-                        best = int(row.argmax())
-                        names.append(model.languages[best])
-                        scores.append(float(1 / np.exp(row - row[best]).sum()))
-                    else:
-                        names.append(UNDETERMINED)
-                        scores.append(0.0)
+            names, scores = _likeliest(batch.column("text"), model)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              names=["doc_id", "language", "score"])
     return documents.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text").mapInArrow(
         identify, "doc_id long, language string, score double")
+
+
+def keep_identified(documents: DataFrame, model: PieceModel, least_score: float = 0.3) -> DataFrame:
+    """The rows, with all their columns, whose ``text`` has a language of at least ``least_score``."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, scores = _likeliest(batch.column("text"), model)
+            yield batch.filter(pa.array([n != UNDETERMINED and s >= least_score for n, s in zip(names, scores, strict=True)], pa.bool_()))
+    return documents.mapInArrow(keep, documents.schema)
