@@ -12,6 +12,7 @@ five-word shingles. The work goes in these steps, all as Spark jobs:
    They are confirmed on the full sets, and linked texts join into components.
 4. Partners that were not proposed, because a text had likelier ones, are all tried in a second
    pass if the two texts still lie in different components. Partners in one component need no test.
+   A region's texts are gathered once for this, so the work moved grows with the texts, not pairs.
 5. A region that was cut may have parted a text from its copies: every text there is also held
    against the region's best-linked text, until no component changes.
 """
@@ -34,7 +35,8 @@ TREES, LEVELS = 16, 8  # each level is a minimum hash of two bytes
 HASHES = TREES * LEVELS
 REGION_LEVELS = 4
 REGION_TEXTS = 2048  # compared within one task; larger regions are cut along their order
-FIRST_PARTNERS = 3  # proposed per text in the first pass; the second pass proposes all others
+TEXT_SHINGLES = 1024  # a longer text counts as several towards that limit
+FIRST_PARTNERS = 3  # tried per text in the first pass; the second pass tries all others
 
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -111,27 +113,20 @@ def _agreements(signatures: np.ndarray) -> np.ndarray:
     return total
 
 
-def _propose_batches(least_agreement: int, partners: int | None):
-    """Pairs of different components in one region part whose signatures agree often enough."""
+def _propose_batches(least_agreement: int):
+    """Each text's likeliest partners in one region part, as pairs with the smaller doc_id first."""
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for members in batch.column("members"):
                 rows = members.values
                 ids = rows.field("doc_id").to_numpy()
-                groups = rows.field("component").to_numpy()
                 together = np.frombuffer(b"".join(rows.field("signature").to_pylist()), np.uint16)
-                agree = _agreements(together.reshape(len(ids), HASHES))
-                agree[groups[:, None] == groups[None, :]] = 0
-                if partners is not None and len(ids) > partners:
-                    cut = -np.partition(-agree.astype(np.int16), partners - 1, axis=1)[:, partners - 1]
-                    agree[agree < cut[:, None]] = 0
-                    chosen = agree >= least_agreement
-                    extra = chosen & (np.cumsum(chosen, axis=1) > partners)  # ties past the number
-                    chosen &= ~extra
-                else:
-                    chosen = agree >= least_agreement
-                a, b = np.nonzero(chosen)
+                agree = _agreements(together.reshape(len(ids), HASHES)).astype(np.int16)
+                np.fill_diagonal(agree, 0)
+                best = np.argsort(-agree, axis=1, kind="stable")[:, :FIRST_PARTNERS]
+                a, place = np.nonzero(np.take_along_axis(agree, best, 1) >= least_agreement)
+                b = best[a, place]
                 found.append(np.stack([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b])]))
             pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
@@ -154,6 +149,56 @@ def _confirm_batches(size: int, percent: int):
     return confirm
 
 
+def _open_members(least_agreement: int):
+    """The members of each region part that may be linked to a text of another component there."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for region, members in zip(batch.column("region"), batch.column("members"), strict=True):
+                rows = members.values
+                groups = rows.field("component").to_numpy()
+                together = np.frombuffer(b"".join(rows.field("signature").to_pylist()), np.uint16).reshape(-1, HASHES)
+                likely = (_agreements(together) >= least_agreement) & (groups[:, None] != groups[None, :])
+                chosen = pa.array(np.flatnonzero(likely.any(axis=1)))
+                if len(chosen):
+                    rows = rows.take(chosen)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([region.as_py()] * len(chosen)), rows.field("doc_id"), rows.field("component"), rows.field("signature")],
+                        names=["region", "doc_id", "component", "signature"])
+    return find
+
+
+def _link_members(least_agreement: int, size: int, percent: int):
+    """Links between the components of one region part, found on the full shingle sets.
+
+    Components that got linked here count as one from then on, so their other pairs need no test.
+    """
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for members in batch.column("members"):
+                rows = members.values
+                ids, groups = rows.field("doc_id").to_numpy(), rows.field("component").to_numpy().copy()
+                together = np.frombuffer(b"".join(rows.field("signature").to_pylist()), np.uint16).reshape(-1, HASHES)
+                likely = _agreements(together) >= least_agreement
+                sets = [s for _, data, offsets in text_chunks(rows.field("text")) for s in shingle_sets(data, offsets, size)]
+                sizes = np.array([len(s) for s in sets])
+                for a in range(len(ids)):
+                    others = np.flatnonzero(likely[a, a + 1:] & (groups[a + 1:] != groups[a])) + a + 1
+                    if not len(others):
+                        continue
+                    joined = np.concatenate([sets[b] for b in others])
+                    place = np.minimum(np.searchsorted(sets[a], joined), len(sets[a]) - 1)
+                    ends = np.cumsum(sizes[others])
+                    shared = np.diff(np.concatenate([[0], np.cumsum(sets[a][place] == joined)])[np.concatenate([[0], ends])])
+                    for b in others[100 * shared >= percent * (sizes[a] + sizes[others] - shared)]:
+                        if groups[b] != groups[a]:
+                            links.append((int(ids[a]), int(ids[b])))
+                            groups[groups == groups[b]] = groups[a]
+            pairs = np.array(links, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+    return link
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80,
                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Group texts whose shingle sets are at least ``percent`` per cent alike.
@@ -175,14 +220,15 @@ def near_duplicates(documents: DataFrame, percent: int = 80,
     equal = sketches.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
     first = sketches.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
-    order = (first.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    weight = F.greatest(F.lit(1.0), F.col("n_shingles") / TEXT_SHINGLES).alias("weight")
+    order = (first.select("doc_id", "signature", weight, F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
              .withColumn("label", F.col("signature").substr(F.col("tree") * (2 * LEVELS) + 1, F.lit(2 * LEVELS)))
-             .select("doc_id", "tree", "label", F.expr(f"substring(label, 1, {2 * REGION_LEVELS})").alias("prefix")))
+             .select("doc_id", "weight", "tree", "label", F.expr(f"substring(label, 1, {2 * REGION_LEVELS})").alias("prefix")))
     region = Window.partitionBy("tree", "prefix")
-    place = F.row_number().over(region.orderBy("label", "doc_id")) - 1
+    place = F.sum("weight").over(region.orderBy("label", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
     (order.withColumn("texts", F.count("*").over(region)).where("texts > 1")
      .withColumn("place", place)
-     .withColumn("cut", F.col("texts") > REGION_TEXTS)
+     .withColumn("cut", F.sum("weight").over(region) > REGION_TEXTS)
      .withColumn("part", F.explode(F.when(F.col("cut"), F.array(
          F.floor(F.col("place") / REGION_TEXTS) * 2,
          F.floor((F.col("place") + REGION_TEXTS // 2) / REGION_TEXTS) * 2 + 1))
@@ -195,18 +241,16 @@ def near_duplicates(documents: DataFrame, percent: int = 80,
         share = percent / 100  # four standard deviations below the expected agreement
         return max(1, int(HASHES * share - 4.2 * (HASHES * share * (1 - share)) ** 0.5))
 
-    def propose(components: DataFrame | None, partners: int | None) -> DataFrame:
+    def parts(components: DataFrame | None) -> DataFrame:
         members = regions.join(signatures, "doc_id")
         if components is None:
             members = members.withColumn("component", F.col("doc_id"))
         else:
             members = (members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                        .withColumn("component", F.coalesce("component", "doc_id")))
-        parts = members.groupBy("tree", "prefix", "part").agg(
+        return members.groupBy(F.xxhash64("tree", "prefix", "part").alias("region")).agg(
             F.collect_list(F.struct("doc_id", "component", "signature")).alias("members"),
-            F.min("component").alias("low"), F.max("component").alias("high"))
-        return (parts.where("low < high").select("members")
-                .mapInArrow(_propose_batches(least_agreement(), partners), "a long, b long").distinct())
+            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
 
     def confirm(pairs: DataFrame, name: str) -> DataFrame:
         left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -216,9 +260,14 @@ def near_duplicates(documents: DataFrame, percent: int = 80,
          .write.parquet(f"{work}/{name}"))
         return spark.read.parquet(f"{work}/{name}")
 
-    links = confirm(propose(None, FIRST_PARTNERS), "links-0")
-    components = connected_components(links)
-    links = links.unionByName(confirm(propose(components, None), "links-1"))
+    proposed = parts(None).select("members").mapInArrow(_propose_batches(least_agreement()), "a long, b long")
+    links = confirm(proposed.distinct(), "links-0")
+    members = parts(connected_components(links)).select("region", "members").mapInArrow(
+        _open_members(least_agreement()), "region long, doc_id long, component long, signature binary")
+    (members.join(texts, "doc_id").groupBy("region")
+     .agg(F.collect_list(F.struct("doc_id", "component", "signature", "text")).alias("members")).select("members")
+     .mapInArrow(_link_members(least_agreement(), shingle_words, percent), "a long, b long").write.parquet(f"{work}/links-1"))
+    links = links.unionByName(spark.read.parquet(f"{work}/links-1"))
     components = connected_components(links)
     if not regions.where("cut").isEmpty():
         links = _link_to_centres(regions.where("cut"), links, components, confirm)

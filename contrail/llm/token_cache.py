@@ -43,7 +43,8 @@ class ChunkEncoder:
     def __init__(self, encode_strings: Callable[[list[str]], list[np.ndarray]],
                  pieces: dict[int, bytes], special: Iterable[str]):
         self._encode_strings = encode_strings
-        self._leads = np.zeros(max(pieces) + 1, bool)
+        self.pieces = max(pieces) + 1
+        self._leads = np.zeros(self.pieces, bool)
         self._leads[[i for i, piece in pieces.items() if piece[:1] == b" "]] = True
         self._special = [s.encode() for s in special]
         self._chunks: dict[int, bytes] = {}

@@ -1,8 +1,8 @@
 """Token ids of a corpus as Arrow IPC files of equal-length sequences.
 
 Each shard holds the ids of a range of documents, in ascending doc_id order, cut into sequences of
-one length: column ``ids`` is a fixed-size list of 32-bit ids and ``mask`` one of 0/1 bytes (0 marks
-the padding after a shard's last id). Batches have a fixed number of sequences, so sequence k is
+one length: column ``ids`` is a fixed-size list of ids (two bytes each if the vocabulary allows) and
+``mask`` one of bits (0 marks the padding after a shard's last id). Batches have a fixed number of sequences, so sequence k is
 found by division, and a memory-mapped file gives it without copying. A second file per shard lists
 the documents: doc_id, place of the first id in the shard, number of ids.
 
@@ -36,8 +36,9 @@ MANIFEST = "path string, first_doc long, documents long, tokens long"
 INDEX = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
-def _sequence_schema(length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length))])
+def _id_type(path: str) -> np.dtype:
+    """The smallest type for the ids of a tokenizer file."""
+    return np.dtype(np.uint16 if _encoder(path).pieces <= 1 << 16 else np.uint32)
 
 
 @functools.lru_cache(maxsize=2)
@@ -58,12 +59,13 @@ def _encoder(path: str) -> ChunkEncoder:
 class SequenceWriter:
     """Writes ids to one shard as they come, holding no more than one batch of sequences."""
 
-    def __init__(self, folder: str, length: int):
+    def __init__(self, folder: str, length: int, id_type: np.dtype):
         filesystem, root = fs.FileSystem.from_uri(folder)
         filesystem.create_dir(root)
         self.name = uuid.uuid4().hex
         self._length = length
-        self._schema = _sequence_schema(length)
+        self._type = id_type
+        self._schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(id_type), length)), ("mask", pa.list_(pa.bool_(), length))])
         self._files = [filesystem.open_output_stream(f"{root}/{self.name}.{kind}.arrow") for kind in ("ids", "documents")]
         self._ids = pa.ipc.new_file(self._files[0], self._schema)
         self._index = pa.ipc.new_file(self._files[1], INDEX)
@@ -77,7 +79,7 @@ class SequenceWriter:
             [doc_ids, pa.array(offsets[:-1] + self.tokens), pa.array(np.diff(offsets))], schema=INDEX))
         self.tokens += len(ids)
         self.documents += len(doc_ids)
-        self._held.append(ids)
+        self._held.append(ids.astype(self._type))
         self._held_ids += len(ids)
         full = self._length * BATCH_SEQUENCES
         if self._held_ids >= full:
@@ -88,7 +90,7 @@ class SequenceWriter:
             self._held, self._held_ids = [together[whole:]], len(together) - whole
 
     def _write(self, ids: np.ndarray, real: int) -> None:
-        mask = (np.arange(len(ids)) < real).astype(np.uint8)
+        mask = np.arange(len(ids)) < real
         self._ids.write_batch(pa.record_batch(
             [pa.FixedSizeListArray.from_arrays(pa.array(x), self._length) for x in (ids, mask)], schema=self._schema))
 
@@ -115,7 +117,7 @@ class SequenceFile:
         """Ids and mask of sequence ``k``."""
         batch = self._ids.get_batch(k // BATCH_SEQUENCES)
         at = k % BATCH_SEQUENCES * self.length
-        return tuple(batch.column(c).flatten().to_numpy()[at:at + self.length] for c in ("ids", "mask"))
+        return tuple(batch.column(c).flatten()[at:at + self.length].to_numpy(zero_copy_only=c == "ids") for c in ("ids", "mask"))
 
     def spans(self, start: int, count: int) -> Iterator[np.ndarray]:
         """The ids from ``start`` on, in one piece per batch that they lie in."""
@@ -147,7 +149,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str,
         for batch in batches:
             for first, ids, offsets in _encoder(tokenizer_path).encode(batch.column("text")):
                 if writer is None:
-                    writer, first_doc = SequenceWriter(folder, sequence_ids), batch.column("doc_id")[0].as_py()
+                    writer, first_doc = SequenceWriter(folder, sequence_ids, _id_type(tokenizer_path)), batch.column("doc_id")[0].as_py()
                 ids = np.insert(ids, offsets[1:], np.uint32(end_id))
                 writer.add(batch.column("doc_id").slice(first, len(offsets) - 1), ids, offsets + np.arange(len(offsets)))
         if writer is not None:
@@ -172,7 +174,7 @@ def read_token_documents(manifest: DataFrame) -> DataFrame:
                     for start, count in zip(index["start"].to_pylist(), index["n_tokens"].to_pylist(), strict=True):
                         crc = 0
                         for ids in stored.spans(start, count):
-                            crc = zlib.crc32(ids.astype("<u4", copy=False), crc)
+                            crc = zlib.crc32(ids.astype("<u4"), crc)
                         sums.append(crc)
                     starts = pa.array(index["start"].to_numpy() + shard["before"])
                     yield pa.RecordBatch.from_arrays([index["doc_id"], starts, index["n_tokens"], pa.array(sums, pa.int64())],
