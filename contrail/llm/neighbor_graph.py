@@ -27,7 +27,7 @@ NEIGHBORS = 32
 TREES, BUCKET_NODES, BUCKET_NEIGHBORS = 12, 1024, 16
 ROUNDS = 3
 MEETING_NODES = 64  # more nodes at one place meet in several groups
-HOPS, EXPANDED, KEPT = 3, 100, 300
+HOPS, EXPANDED, KEPT = 3, 80, 300
 COMPARED = 48  # nodes per query compared by the original vectors
 SAMPLE_VECTORS = 2048  # of which the projections' medians are taken
 _NEIGHBOR = "array<struct<near: int, other: long>>"
@@ -179,8 +179,12 @@ def _score_links(size: int):
 
 def search_graph(table: VectorTable, graph: DataFrame, queries: DataFrame, hops: int = HOPS) -> DataFrame:
     """Greedy search from each query node: ``node`` and ``found``, the ``KEPT`` nearest nodes met."""
-    links = (graph.select("node", F.explode("found.other").alias("other"))
-             .join(table.codes.select(F.col("node").alias("other"), "code"), "other")
+    ways = graph.select("node", F.explode("found").alias("to")).select("node", "to.near", "to.other")
+    # A long vector is near few others, so the nodes that are near it must lead back to it.
+    nearest = F.row_number().over(Window.partitionBy("other").orderBy(F.desc("near"), "node"))
+    back = ways.withColumn("place", nearest).where(F.col("place") <= NEIGHBORS)
+    ways = ways.select("node", "other").union(back.select("other", "node")).distinct()
+    links = (ways.join(table.codes.select(F.col("node").alias("other"), "code"), "other")
              .groupBy("node").agg(F.collect_list(F.struct(F.col("other").alias("node"), "code")).alias("links")))
     links = table.store(links, "links").withColumnRenamed("node", "place")
     start = F.array(F.struct(F.lit(2**31 - 1).alias("near"), F.col("node").alias("other")))
