@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.operators import silver as sv
-from contrail.operators.joins import broadcast_if_small
 
 KEY = "flight_id"
 BATCH_KEYS = ["source_file", "loaded_at"]
@@ -27,9 +26,8 @@ def upsert(target: DataFrame, source: DataFrame, key: str = KEY) -> DataFrame:
 
     A key matched by several source rows keeps all of them; source nulls
     overwrite target values because matched target rows are dropped whole.
-    The source's key set is broadcast only after its size is checked.
     """
-    keys = broadcast_if_small(source.select(key).filter(F.col(key).isNotNull()).distinct())
+    keys = source.select(key).filter(F.col(key).isNotNull()).distinct()
     keyed = target.filter(F.col(key).isNotNull()).join(keys, key, "left_anti")
     unkeyed = target.filter(F.col(key).isNull())
     return keyed.unionByName(unkeyed).unionByName(source.select(*target.columns))
@@ -59,18 +57,24 @@ def batches(bronze: DataFrame) -> list[Batch]:
     return sorted(Batch(r.loaded_at, r.source_file) for r in pairs)
 
 
+def rows_of(bronze: DataFrame, wanted: list[Batch]) -> DataFrame:
+    """The rows of the given batches."""
+    named = bronze.sparkSession.createDataFrame([(b.source_file, b.loaded_at) for b in wanted],
+                                                "source_file string, loaded_at timestamp")
+    return bronze.join(named, BATCH_KEYS, "left_semi").select(*bronze.columns)
+
+
 def batch_rank(bronze: DataFrame) -> DataFrame:
     """Bronze with ``__batch`` numbering batches in load order (ties by file name).
 
     The numbering comes from the distinct batch pairs, a small table that is
-    broadcast back after its size is checked, so the rows are not ranked by a
-    global sort.
+    joined back, so the rows are not ranked by a global sort.
     """
     spark = bronze.sparkSession
     ordered = spark.createDataFrame(
         [(b.source_file, b.loaded_at, i) for i, b in enumerate(batches(bronze))],
         "source_file string, loaded_at timestamp, __batch int")
-    return bronze.join(broadcast_if_small(ordered), BATCH_KEYS)
+    return bronze.join(ordered, BATCH_KEYS)
 
 
 def latest_batch_rows(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

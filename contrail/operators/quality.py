@@ -117,7 +117,7 @@ def column_profile(df: DataFrame, session_time_zone: str = "UTC") -> DataFrame:
 
 
 # A well-formed carrier code: exactly two characters from A-Z and 0-9.
-CARRIER_CODE_PATTERN = r"^[A-Z0-9]{2}$"
+CARRIER_CODE_PATTERN = r"\A[A-Z0-9]{2}\z"
 
 
 def carrier_code_anomalies(bronze: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import flight as ff
-from contrail.operators.joins import broadcast_if_small
 from contrail.operators.silver import not_cancelled
 
 THRESHOLD = ff.DELAY_THRESHOLD_MINUTES
@@ -92,7 +91,7 @@ def hub_hourly_profile(silver: DataFrame, airports: DataFrame) -> DataFrame:
     hubs = (airports.filter(F.col("is_hub")).select(F.col("airport_code").alias("Origin"))
             .distinct().withColumn("hub_flag", F.lit(True)))
     flagged = (silver.filter(F.col("hour").isNotNull())
-               .join(broadcast_if_small(hubs), "Origin", "left")
+               .join(hubs, "Origin", "left")
                .withColumn("at_hub", F.coalesce(F.col("hub_flag"), F.lit(False))))
     return flagged.groupBy("at_hub", "hour").agg(
         F.count(F.lit(1)).alias("flights"),
@@ -237,8 +236,8 @@ def route_distance_band_delay(silver: DataFrame, airports: DataFrame,
                       F.count_if(both).alias("both_known"),
                       F.sum(F.when(both, F.col("DepDelay") - F.col("ArrDelay"))).alias("gain_sum")))
     spots = airports.select("airport_code", "x_miles", "y_miles")
-    origin = broadcast_if_small(spots.toDF("Origin", "ox", "oy"))
-    dest = broadcast_if_small(spots.toDF("Dest", "dx", "dy"))
+    origin = spots.toDF("Origin", "ox", "oy")
+    dest = spots.toDF("Dest", "dx", "dy")
     miles = F.sqrt((F.col("ox") - F.col("dx")) ** 2 + (F.col("oy") - F.col("dy")) ** 2)
     banded = (per_route.join(origin, "Origin").join(dest, "Dest")
               .withColumn("band_start_miles",

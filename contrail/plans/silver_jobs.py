@@ -63,9 +63,26 @@ def _upsert_into_silver(lake: lk.Lake, source: DataFrame) -> int:
     return stages.upsert_silver(lake, _merged_version(lake), source)
 
 
-def merge_batch(lake: lk.Lake, bronze: DataFrame, batch: merge.Batch) -> int:
-    """Upsert one bronze batch into silver as a new version; creates silver when absent."""
-    return _upsert_into_silver(lake, silver.clean_flights(batch.rows(bronze)))
+def _source_rows(new: DataFrame, history: DataFrame, pending: list[merge.Batch],
+                 merged: list[merge.Batch]) -> DataFrame:
+    """The silver rows to upsert so that silver ends as if all batches had come in load order.
+
+    Batches loaded after every merged one bring their own rows. If one is older, its keys may
+    already stand in silver with newer values: each key then gets the rows of the latest batch
+    that holds it, found in ``history``. Rows without a key are only added.
+    """
+    if not merged or min(pending) > max(merged):
+        return merge.latest_batch_rows(new)
+    clean = silver.clean_flights(new)
+    keys = clean.select(merge.KEY).filter(F.col(merge.KEY).isNotNull()).distinct()
+    latest = merge.latest_batch_rows(merge.rows_of(history, [*merged, *pending]))
+    return (latest.join(keys, merge.KEY, "left_semi").select(*clean.columns)
+            .unionByName(clean.filter(F.col(merge.KEY).isNull())))
+
+
+def _check_dates(rows: DataFrame) -> None:
+    """Read every flown row's date, so that an impossible one stops the job before it writes."""
+    silver.clean_flights(rows).agg(F.max("year"), F.max("month"), F.max("flight_id")).collect()
 
 
 def read_checkpoint(lake: lk.Lake) -> dict | None:
@@ -74,61 +91,61 @@ def read_checkpoint(lake: lk.Lake) -> dict | None:
     return json.loads(text) if text else None
 
 
-def _last_merged(lake: lk.Lake) -> merge.Batch | None:
+def merged_batches(lake: lk.Lake) -> list[merge.Batch]:
+    """Every batch that silver holds, in the order of merging."""
     state = read_checkpoint(lake)
-    if not state:
-        return None
-    return merge.Batch(dt.datetime.fromisoformat(state["loaded_at"]), state["source_file"])
-
-
-def _after(rows: DataFrame, done: merge.Batch | None) -> DataFrame:
-    """Rows of batches that sort after ``done`` in load order (ties by file name)."""
-    if done is None:
-        return rows
-    at = F.lit(done.loaded_at).cast("timestamp")
-    return rows.filter((F.col("loaded_at") > at)
-                       | ((F.col("loaded_at") == at) & (F.col("source_file") > F.lit(done.source_file))))
+    return [merge.Batch(dt.datetime.fromisoformat(b["loaded_at"]), b["source_file"])
+            for b in (state["merged"] if state else [])]
 
 
-def merge_new_batches(lake: lk.Lake, rows: DataFrame) -> int | None:
+def merge_new_batches(lake: lk.Lake, rows: DataFrame, history: DataFrame | None = None) -> int | None:
     """Upsert every batch of ``rows`` not merged yet, in one rewrite of silver.
 
     Merging batches one after another leaves, for each non-null key, the rows
     of the latest batch holding it, and every null-key row; so the pending
     batches are reduced to exactly that set (one shuffle on the key) and
-    upserted once. The checkpoint then names the last of them: offering the
-    same batches again merges nothing. Returns the new silver version, or
-    None when every batch was merged before.
+    upserted once. ``history`` holds the rows of the batches merged before; it is
+    read only if a pending batch was loaded earlier than one of them, so that no
+    batch is skipped and no older value replaces a newer one. The checkpoint then
+    names all merged batches: offering the same ones again merges nothing. Returns
+    the new silver version, or None when every batch was merged before.
     """
-    pending = _after(rows, _last_merged(lake))
-    ordered = merge.batches(pending)
-    if not ordered:
+    merged = merged_batches(lake)
+    offered = merge.batches(rows)
+    pending = [b for b in offered if b not in set(merged)]
+    if not pending:
         return None
-    version = _upsert_into_silver(lake, merge.latest_batch_rows(pending))
-    _write_checkpoint(lake, ordered[-1], version)
+    new = rows if len(pending) == len(offered) else merge.rows_of(rows, pending)
+    past = rows if history is None else history
+    version = _upsert_into_silver(lake, _source_rows(new, past, pending, merged))
+    _write_checkpoint(lake, [*merged, *pending], version)
     return version
 
 
-def _write_checkpoint(lake: lk.Lake, batch: merge.Batch, version: int) -> None:
-    state = {**batch.as_dict(), "silver_version": version}
+def _write_checkpoint(lake: lk.Lake, merged: list[merge.Batch], version: int) -> None:
+    state = {"merged": [b.as_dict() for b in merged], "silver_version": version}
     lk.FileSystem(lake.spark).replace_text(f"{lake.root}/{CHECKPOINT}", json.dumps(state))
 
 
 def merge_batches(lake: lk.Lake, bronze: DataFrame, until: dt.datetime | None = None) -> list[int]:
     """Merge the bronze batches not yet merged, in load order; returns new silver versions.
 
-    The checkpoint names the last merged batch and is rewritten after each
-    version commits, so a stopped run resumes after that batch: none is merged
-    twice or skipped. ``until`` stops before the first batch loaded at or after it.
+    The checkpoint names the merged batches and is rewritten after each version
+    commits, so a stopped run resumes with the others: none is merged twice or
+    skipped, whatever its load time. All pending dates are read first, so an impossible
+    one raises before anything is written. ``until`` stops before the first batch loaded
+    at or after it.
     """
-    done = _last_merged(lake)
+    merged = merged_batches(lake)
     listed = bronze if until is None else bronze.filter(F.col("loaded_at") < F.lit(until))
+    pending = [b for b in merge.batches(listed) if b not in set(merged)]
+    if pending:
+        _check_dates(listed if not merged else merge.rows_of(listed, pending))
     versions = []
-    for batch in merge.batches(listed):
-        if done is not None and batch <= done:
-            continue
-        version = merge_batch(lake, bronze, batch)
-        _write_checkpoint(lake, batch, version)
+    for batch in pending:
+        version = _upsert_into_silver(lake, _source_rows(batch.rows(bronze), bronze, [batch], merged))
+        merged = [*merged, batch]
+        _write_checkpoint(lake, merged, version)
         versions.append(version)
     return versions
 

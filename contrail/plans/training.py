@@ -77,16 +77,18 @@ class Run:
     extra: dict
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """The rows over at least two partitions per core when they sit in fewer than one per core.
+# A forest draws its samples per partition, so partitions may depend on the rows alone.
+PARTITION_ROWS, LEAST_PARTITIONS = 50_000, 16
 
-    A forest makes one pass over its input per group of nodes, one task per
-    partition, so a feature table stored as one small file would train on one
-    core. Large inputs already have many partitions and are left alone. The
-    round-robin repartition sorts locally first, so retries see the same rows.
+
+def spread(df: DataFrame, n: int) -> DataFrame:
+    """``n`` rows dealt out and ordered by their values, alike on every cluster.
+
+    The same rows then give the same forest whatever the number of cores and files.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores * 2) if df.rdd.getNumPartitions() < cores else df
+    plain = [name for name, kind in df.dtypes if kind != "vector"]
+    parts = max(LEAST_PARTITIONS, -(-n // PARTITION_ROWS))
+    return df.repartition(parts, F.xxhash64(*plain)).sortWithinPartitions(*plain)
 
 
 def prepare(features: DataFrame, version: int) -> Prepared:
@@ -98,7 +100,7 @@ def prepare(features: DataFrame, version: int) -> Prepared:
     n = features.count()
     encoder = modeling.fit_encoder(features)
     split = modeling.holdout_split(features, n=n)
-    rows = spread(modeling.encoded(encoder, split)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread(modeling.encoded(encoder, split), n).persist(StorageLevel.MEMORY_AND_DISK)
     return Prepared(encoder, rows, version, n)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from contrail.operators import merge
@@ -107,3 +109,35 @@ def test_batch_merge_rewrites_only_touched_partitions(spark, small_dir):
     shared = sorted(table.referenced_versions())
     assert lk.delete_version_dirs(spark, [table.version_path(v) for v in shared]) == []
     assert all(table.fs.exists(table.version_path(v)) for v in shared)
+
+
+def _flight(loaded_at: str, file: str, dep_time: int, delay: float) -> tuple:
+    return (file, dt.datetime.fromisoformat(loaded_at), "2021-03-01", "AA", "JFK", "LAX", dep_time, delay, delay, 0.0)
+
+
+FLIGHT_COLUMNS = ("source_file string, loaded_at timestamp, FlightDate string, IATA_Code_Marketing_Airline string, "
+                  "Origin string, Dest string, CRSDepTime bigint, DepDelay double, ArrDelay double, Cancelled double")
+
+
+@pytest.mark.parametrize("at_once", [True, False])
+def test_batch_registered_late_is_merged_without_replacing_newer_rows(spark, at_once):
+    # Flights made up for this test: one in both batches, one in each alone.
+    newer = spark.createDataFrame([_flight("2021-03-02", "b.csv", 900, 5.0), _flight("2021-03-02", "b.csv", 1000, 6.0)], FLIGHT_COLUMNS)
+    older = spark.createDataFrame([_flight("2021-03-01", "a.csv", 900, 1.0), _flight("2021-03-01", "a.csv", 1100, 2.0)], FLIGHT_COLUMNS)
+    both, lake = newer.unionByName(older), stages.new_lake(spark)
+    for rows in (newer, older, older):
+        if at_once:
+            S.merge_new_batches(lake, rows, history=both)
+        else:
+            S.merge_batches(lake, newer if rows is newer else both)
+    assert sorted(r.DepDelay for r in stages.read_silver(lake).collect()) == [2.0, 5.0, 6.0]
+    assert S.merge_batches(lake, both) == []
+
+
+def test_impossible_date_stops_the_merge_before_any_write(spark):
+    good = _flight("2021-03-01", "a.csv", 900, 1.0)
+    bad = ("b.csv", dt.datetime(2021, 3, 2), "2021-02-30", *good[3:])  # made up for this test
+    lake = stages.new_lake(spark)
+    with pytest.raises(Exception):
+        S.merge_batches(lake, spark.createDataFrame([good, bad], FLIGHT_COLUMNS))
+    assert lake.table(lk.SILVER).latest_version() is None
