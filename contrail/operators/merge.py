@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.functions import flight as ff
 from contrail.operators import silver as sv
 
 KEY = "flight_id"
@@ -126,3 +127,39 @@ def corrected_flights(bronze: DataFrame) -> DataFrame:
             .select(KEY, F.col("first.source_file").alias("first_batch"),
                     F.col("last.source_file").alias("last_batch"),
                     "first_arr_delay", "last_arr_delay"))
+
+
+def rows_to_upsert(new: DataFrame, history: DataFrame, pending: list[Batch], merged: list[Batch]) -> DataFrame:
+    """The silver rows to upsert so that silver ends as if all batches had come in load order.
+
+    Batches loaded after every merged one bring their own rows. If one is not, its keys may
+    already stand in silver with newer values, or with other rows of the same batch: each key then
+    gets the rows of the latest batch that holds it, found in ``history``, which includes ``new``.
+    Rows without a key are only added.
+    """
+    if not merged or min(pending) > max(merged):
+        return latest_batch_rows(new)
+    clean = sv.clean_flights(new)
+    keys = clean.select(KEY).filter(F.col(KEY).isNotNull()).distinct()
+    latest = latest_batch_rows(rows_of(history, [*merged, *pending]))
+    return (latest.join(keys, KEY, "left_semi").select(*clean.columns)
+            .unionByName(clean.filter(F.col(KEY).isNull())))
+
+
+def later_cancelled_flights(bronze: DataFrame) -> DataFrame:
+    """Flights whose latest batch only cancels them, although an earlier one has them as flown.
+
+    Silver keeps such flights, because cancelled rows never reach it. ``silver_rows`` counts the
+    rows it keeps, which are those of ``flown_batch``.
+    """
+    cancelled = F.col("Cancelled").cast("double")
+    rows = (bronze.select(*BATCH_KEYS, cancelled.alias("Cancelled"), ff.flight_key(*sv.KEY_PARTS).alias(KEY))
+            .filter(F.col("Cancelled").isin(0.0, 1.0) & F.col(KEY).isNotNull()))
+    per_batch = rows.groupBy(KEY, "loaded_at", "source_file").agg(F.count_if(F.col("Cancelled") == 0).alias("flown"))
+    batch = F.struct("loaded_at", "source_file")
+    ends = per_batch.groupBy(KEY).agg(
+        F.max(batch).alias("latest"), F.max(F.when(F.col("flown") > 0, batch)).alias("last_flown"),
+        F.max_by("flown", F.when(F.col("flown") > 0, batch)).alias("silver_rows"))
+    return (ends.filter(F.col("latest") > F.col("last_flown"))
+            .select(KEY, F.col("last_flown.source_file").alias("flown_batch"),
+                    F.col("latest.source_file").alias("cancelled_batch"), "silver_rows"))

@@ -340,3 +340,18 @@ def weekday_delay_profile(silver: DataFrame) -> DataFrame:
                  F.avg("DepDelay").alias("avg_dep_delay"),
                  F.avg("ArrDelay").alias("avg_arr_delay"),
                  _share(F.col("ArrDelay") > THRESHOLD).alias("delayed_share")))
+
+
+def local_hour_profile(silver: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per origin and scheduled local hour: the UTC hour it begins in, departures and mean delay.
+
+    Hour 24 is midnight written as 2400. Origins without a known offset have a null UTC hour.
+    """
+    hours = (silver.filter(F.col("Origin").isNotNull() & F.col("hour").isNotNull()).groupBy("Origin", "hour")
+             .agg(F.count("*").alias("departures"), F.avg("DepDelay").alias("avg_dep_delay")))
+    offset = F.col("utc_offset")
+    minutes = F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 5, 2).cast("int")
+    zones = airports.select(F.col("airport_code").alias("Origin"),
+                            F.when(offset.startswith("-"), -minutes).otherwise(minutes).alias("ahead"))
+    utc_hour = F.pmod(F.floor((F.col("hour") * 60 - F.col("ahead")) / 60), F.lit(24)).cast("int")
+    return hours.join(zones, "Origin", "left").select("Origin", "hour", utc_hour.alias("utc_hour"), "departures", "avg_dep_delay")

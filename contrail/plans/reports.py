@@ -429,3 +429,19 @@ SELECT Airline, day_of_week, count(*) AS flights, avg(DepDelay) AS avg_dep_delay
 FROM silver WHERE Airline IS NOT NULL AND day_of_week IS NOT NULL
 GROUP BY Airline, day_of_week
 """
+
+
+def airport_local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and mean delay per origin and hour, in local time and UTC."""
+    return reports.local_hour_profile(_silver(spark, data_dir), tables.airports(spark, data_dir))
+
+
+AIRPORT_LOCAL_HOUR_PROFILE_SQL = SILVER_ROWS_SQL + """
+SELECT Origin, hour,
+       CAST(((hour * 60 - (CASE WHEN utc_offset LIKE '-%' THEN -1 ELSE 1 END)
+              * (CAST(substr(utc_offset, 2, 2) AS INT) * 60 + CAST(substr(utc_offset, 5, 2) AS INT)) + 2880)
+             // 60) % 24 AS INT) AS utc_hour,
+       count(*) AS departures, avg(DepDelay) AS avg_dep_delay
+FROM silver LEFT JOIN airports ON airport_code = Origin
+WHERE Origin IS NOT NULL AND hour IS NOT NULL GROUP BY ALL
+"""

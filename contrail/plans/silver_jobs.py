@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import gold, merge, silver
+from contrail.operators import gold, merge, recent, silver
 from contrail.plans import stages
 from contrail.sources import lake as lk
 from contrail.sources import tables
@@ -63,23 +64,6 @@ def _upsert_into_silver(lake: lk.Lake, source: DataFrame) -> int:
     return stages.upsert_silver(lake, _merged_version(lake), source)
 
 
-def _source_rows(new: DataFrame, history: DataFrame, pending: list[merge.Batch],
-                 merged: list[merge.Batch]) -> DataFrame:
-    """The silver rows to upsert so that silver ends as if all batches had come in load order.
-
-    Batches loaded after every merged one bring their own rows. If one is older, its keys may
-    already stand in silver with newer values: each key then gets the rows of the latest batch
-    that holds it, found in ``history``. Rows without a key are only added.
-    """
-    if not merged or min(pending) > max(merged):
-        return merge.latest_batch_rows(new)
-    clean = silver.clean_flights(new)
-    keys = clean.select(merge.KEY).filter(F.col(merge.KEY).isNotNull()).distinct()
-    latest = merge.latest_batch_rows(merge.rows_of(history, [*merged, *pending]))
-    return (latest.join(keys, merge.KEY, "left_semi").select(*clean.columns)
-            .unionByName(clean.filter(F.col(merge.KEY).isNull())))
-
-
 def _check_dates(rows: DataFrame) -> None:
     """Read every flown row's date, so that an impossible one stops the job before it writes."""
     silver.clean_flights(rows).agg(F.max("year"), F.max("month"), F.max("flight_id")).collect()
@@ -93,9 +77,17 @@ def read_checkpoint(lake: lk.Lake) -> dict | None:
 
 def merged_batches(lake: lk.Lake) -> list[merge.Batch]:
     """Every batch that silver holds, in the order of merging."""
-    state = read_checkpoint(lake)
+    return _listed_batches(lake, "merged")
+
+
+def withdrawn_batches(lake: lk.Lake) -> list[merge.Batch]:
+    """Every batch that was taken back out of silver and must not return."""
+    return _listed_batches(lake, "withdrawn")
+
+
+def _listed_batches(lake: lk.Lake, name: str) -> list[merge.Batch]:
     return [merge.Batch(dt.datetime.fromisoformat(b["loaded_at"]), b["source_file"])
-            for b in (state["merged"] if state else [])]
+            for b in (read_checkpoint(lake) or {}).get(name, [])]
 
 
 def merge_new_batches(lake: lk.Lake, rows: DataFrame, history: DataFrame | None = None) -> int | None:
@@ -112,18 +104,21 @@ def merge_new_batches(lake: lk.Lake, rows: DataFrame, history: DataFrame | None
     """
     merged = merged_batches(lake)
     offered = merge.batches(rows)
-    pending = [b for b in offered if b not in set(merged)]
+    pending = [b for b in offered if b not in {*merged, *withdrawn_batches(lake)}]
     if not pending:
         return None
     new = rows if len(pending) == len(offered) else merge.rows_of(rows, pending)
     past = rows if history is None else history
-    version = _upsert_into_silver(lake, _source_rows(new, past, pending, merged))
+    version = _upsert_into_silver(lake, merge.rows_to_upsert(new, past, pending, merged))
     _write_checkpoint(lake, [*merged, *pending], version)
     return version
 
 
-def _write_checkpoint(lake: lk.Lake, merged: list[merge.Batch], version: int) -> None:
-    state = {"merged": [b.as_dict() for b in merged], "silver_version": version}
+def _write_checkpoint(lake: lk.Lake, merged: list[merge.Batch], version: int,
+                      withdrawn: list[merge.Batch] | None = None) -> None:
+    out = withdrawn_batches(lake) if withdrawn is None else withdrawn
+    state = {"merged": [b.as_dict() for b in merged], "withdrawn": [b.as_dict() for b in out],
+             "silver_version": version}
     lk.FileSystem(lake.spark).replace_text(f"{lake.root}/{CHECKPOINT}", json.dumps(state))
 
 
@@ -138,12 +133,13 @@ def merge_batches(lake: lk.Lake, bronze: DataFrame, until: dt.datetime | None =
     """
     merged = merged_batches(lake)
     listed = bronze if until is None else bronze.filter(F.col("loaded_at") < F.lit(until))
-    pending = [b for b in merge.batches(listed) if b not in set(merged)]
+    done = {*merged, *withdrawn_batches(lake)}
+    pending = [b for b in merge.batches(listed) if b not in done]
     if pending:
-        _check_dates(listed if not merged else merge.rows_of(listed, pending))
+        _check_dates(merge.rows_of(listed, pending) if done else listed)
     versions = []
     for batch in pending:
-        version = _upsert_into_silver(lake, _source_rows(batch.rows(bronze), bronze, [batch], merged))
+        version = _upsert_into_silver(lake, merge.rows_to_upsert(batch.rows(bronze), bronze, [batch], merged))
         merged = [*merged, batch]
         _write_checkpoint(lake, merged, version)
         versions.append(version)
@@ -167,6 +163,58 @@ def resume_silver_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.read_silver(resumed)
 
 
+def merge_late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after its batches turned up in the wrong order, the latest loaded first."""
+    lake = stages.new_lake(spark)
+    bronze = _bronze(spark, data_dir)
+    for batch in reversed(merge.batches(bronze)):
+        merge_new_batches(lake, batch.rows(bronze), bronze)
+    return stages.read_silver(lake)
+
+
+def withdraw_batches(lake: lk.Lake, bronze: DataFrame, faulty: Callable[[merge.Batch], bool]) -> int | None:
+    """Take the ``faulty`` batches back out of silver; returns the new version, or None if none matches.
+
+    A flight's key fixes its month, so only the months of the withdrawn rows are built anew, from
+    the batches that remain. The months left without rows disappear. The checkpoint remembers the
+    withdrawn batches, so that later merges of the same raw rows leave them out.
+    """
+    merged = merged_batches(lake)
+    out = [b for b in merged if faulty(b)]
+    if not out:
+        return None
+    kept = [b for b in merged if not faulty(b)]
+    touched = silver.clean_flights(merge.rows_of(bronze, out)).select(*silver.PARTITION_COLUMNS).distinct().collect()
+    rows = merge.latest_batch_rows(merge.rows_of(bronze, kept)).filter(stages.in_partitions(touched))
+    version = stages.replace_partitions(lake, _merged_version(lake), rows, touched)
+    _write_checkpoint(lake, kept, version, [*withdrawn_batches(lake), *out])
+    return version
+
+
+def withdraw_faulty_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after all corrections (``*_rev1.csv``) were merged and then withdrawn."""
+    lake = stages.new_lake(spark)
+    bronze = _bronze(spark, data_dir)
+    merge_batches(lake, bronze)
+    withdraw_batches(lake, bronze, lambda batch: batch.source_file.endswith("_rev1.csv"))
+    merge_batches(lake, bronze)
+    return stages.read_silver(lake)
+
+
+def later_cancelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that silver still shows although their latest batch cancels them."""
+    return merge.later_cancelled_flights(_bronze(spark, data_dir))
+
+
+def recent_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every merged silver flight with the delays of the 28 days before it."""
+    lake = stages.new_lake(spark)
+    bronze = _bronze(spark, data_dir)
+    if merge_new_batches(lake, bronze) is None:
+        return recent.recent_delay_features(silver.clean_flights(bronze))
+    return recent.recent_delay_features(stages.read_silver(lake))
+
+
 def upsert_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver of early loads, then the later loads' silver rows upserted as the next version."""
     lake = stages.new_lake(spark)
@@ -314,6 +362,41 @@ FROM (SELECT *, max(batch_no) OVER (PARTITION BY flight_id) AS latest FROM silve
 WHERE flight_id IS NULL OR batch_no = latest
 """
 
+WITHDRAW_FAULTY_BATCHES_SQL = MERGE_BATCHES_INTO_SILVER_SQL.replace(
+    "FROM flight_records\n", "FROM flight_records WHERE NOT ends_with(source_file, '_rev1.csv')\n", 1)
+
+RECENT_DELAY_FEATURES_SQL = "WITH merged AS (" + MERGE_BATCHES_INTO_SILVER_SQL + """),
+own AS (SELECT *, row_number() OVER () AS n FROM merged)
+SELECT flight_id, date, Airline, Origin, Dest, month, day_of_week, hour, season, ArrDelay,
+       CASE WHEN date IS NOT NULL AND Airline IS NOT NULL THEN avg(ArrDelay) OVER (PARTITION BY Airline ORDER BY date
+         RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) END AS airline_recent,
+       CASE WHEN date IS NOT NULL AND Origin IS NOT NULL THEN avg(ArrDelay) OVER (PARTITION BY Origin ORDER BY date
+         RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) END AS origin_recent,
+       CASE WHEN date IS NOT NULL AND route IS NOT NULL THEN avg(ArrDelay) OVER (PARTITION BY route ORDER BY date
+         RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) END AS route_recent,
+       CASE WHEN date IS NOT NULL AND Origin IS NOT NULL THEN count(*) OVER (PARTITION BY Origin ORDER BY date
+         RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) ELSE 0 END AS origin_flights
+FROM own
+"""
+
+LATER_CANCELLED_FLIGHTS_SQL = """
+WITH keyed AS (
+  SELECT FlightDate || '_' || IATA_Code_Marketing_Airline || '_' || Origin || '_' || Dest || '_'
+           || CAST(CRSDepTime AS VARCHAR) AS flight_id, source_file, Cancelled,
+         dense_rank() OVER (ORDER BY loaded_at, source_file) AS batch_no
+  FROM flight_records
+),
+per_batch AS (
+  SELECT flight_id, batch_no, source_file, count(*) FILTER (WHERE Cancelled = 0) AS flown
+  FROM keyed WHERE Cancelled IN (0, 1) AND flight_id IS NOT NULL GROUP BY ALL
+)
+SELECT flight_id, arg_max(source_file, batch_no) FILTER (WHERE flown > 0) AS flown_batch,
+       arg_max(source_file, batch_no) AS cancelled_batch,
+       arg_max(flown, batch_no) FILTER (WHERE flown > 0) AS silver_rows
+FROM per_batch GROUP BY flight_id
+HAVING max(batch_no) > max(batch_no) FILTER (WHERE flown > 0)
+"""
+
 _SILVER_COLUMNS_SQL = ("flight_id, year, month, day_of_week, hour, season, date, Airline, Origin, "
                        "Dest, route, DepDelay, ArrDelay")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import gold, merge
@@ -17,9 +17,14 @@ def new_lake(spark: SparkSession, label: str = "lake") -> lk.Lake:
     return lk.Lake(spark, fresh_dir(spark, label))
 
 
+def gathered(silver: DataFrame) -> DataFrame:
+    """Rows gathered by month before a write, so that a month gets few files; large months stay split."""
+    return silver.hint("rebalance", *map(F.col, PARTITION_COLUMNS))
+
+
 def write_silver(lake: lk.Lake, silver: DataFrame) -> int:
     """Store silver rows as the next version, one directory per year and month."""
-    return lake.table(lk.SILVER).write(silver, partition_by=PARTITION_COLUMNS)
+    return lake.table(lk.SILVER).write(gathered(silver), partition_by=PARTITION_COLUMNS)
 
 
 # Directory name Spark gives a null partition value.
@@ -32,7 +37,8 @@ def partition_dir(row: Row) -> str:
                     for c in PARTITION_COLUMNS)
 
 
-def _in_partitions(rows: list[Row]):
+def in_partitions(rows: list[Row]) -> Column:
+    """Whether a row lies in one of the given year-months."""
     cond = F.lit(False)
     for r in rows:
         cond = cond | (F.col("year").eqNullSafe(F.lit(r.year).cast("int"))
@@ -55,14 +61,26 @@ def upsert_silver(lake: lk.Lake, base: int | None, source: DataFrame) -> int:
     try:
         # One row per year-month: at most a few hundred for decades of flights.
         touched = source.select(*PARTITION_COLUMNS).distinct().collect()
-        current = read_silver(lake, base).filter(_in_partitions(touched))
+        current = read_silver(lake, base).filter(in_partitions(touched))
         return lake.table(lk.SILVER).write_partitions(
-            merge.upsert(current, source), PARTITION_COLUMNS, base,
+            gathered(merge.upsert(current, source)), PARTITION_COLUMNS, base,
             [partition_dir(r) for r in touched])
     finally:
         source.unpersist()
 
 
+def replace_partitions(lake: lk.Lake, base: int, rows: DataFrame, touched: list[Row]) -> int:
+    """Write a new silver version in which ``rows`` are all there is in the ``touched`` year-months."""
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        filled = {partition_dir(r) for r in rows.select(*PARTITION_COLUMNS).distinct().collect()}
+        return lake.table(lk.SILVER).write_partitions(
+            gathered(rows), PARTITION_COLUMNS, base, sorted(filled),
+            removed=[p for p in map(partition_dir, touched) if p not in filled])
+    finally:
+        rows.unpersist()
+
+
 def read_silver(lake: lk.Lake, version: int | None = None) -> DataFrame:
     """Silver rows of a version (latest by default), columns in silver order."""
     df, _ = lake.table(lk.SILVER).read(version)

@@ -24,6 +24,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -179,17 +180,18 @@ class VersionedTable:
         return version
 
     def write_partitions(self, df: DataFrame, partition_by: list[str], base: int,
-                         replaced: list[str]) -> int:
+                         replaced: list[str], removed: Sequence[str] = ()) -> int:
         """Write the next version by replacing some partitions of version ``base``.
 
         ``replaced`` names the partition directories (``year=Y/month=M``) that
-        ``df`` rewrites whole; every row of ``df`` must fall in one of them.
+        ``df`` rewrites whole; every row of ``df`` must fall in one of them, and each
+        must get a row. ``removed`` names those that the new version no longer has.
         The other partitions of ``base`` are shared, not copied: the new
         version's manifest points them at the directories already holding
         them. The manifest goes in first and Spark's commit marker last, so a
         stopped write leaves an uncommitted directory that readers ignore.
         """
-        mapping = {p: v for p, v in self.partition_map(base).items() if p not in set(replaced)}
+        mapping = {p: v for p, v in self.partition_map(base).items() if p not in {*replaced, *removed}}
         if not mapping and not replaced:
             return self.write(df, partition_by=partition_by)
         version = self.next_version()

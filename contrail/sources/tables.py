@@ -13,6 +13,7 @@ FLIGHT_RECORDS = "flight_records"
 CSV_LINES = "csv_lines"
 TABLE_FILES = "table_files"
 AIRPORTS = "airports"
+AIRCRAFT_LEGS = "aircraft_legs"
 
 
 def table_path(data_dir: str, name: str) -> str:

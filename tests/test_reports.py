@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from contrail.plans import aircraft_reports as A
 from contrail.plans import reports as R
 from tests.oracle import assert_same_bag, duck
 
@@ -30,6 +31,9 @@ CASES = [
     (R.cancellation_cause_breakdown, R.CANCELLATION_CAUSE_BREAKDOWN_SQL),
     (R.taxi_out_by_origin_hour, R.TAXI_OUT_BY_ORIGIN_HOUR_SQL),
     (R.diversion_rate_by_origin_month, R.DIVERSION_RATE_BY_ORIGIN_MONTH_SQL),
+    (R.airport_local_hour_profile, R.AIRPORT_LOCAL_HOUR_PROFILE_SQL),
+    (A.aircraft_turnaround, A.AIRCRAFT_TURNAROUND_SQL),
+    (A.delay_propagation, A.DELAY_PROPAGATION_SQL),
     (R.weekday_delay_profile, R.WEEKDAY_DELAY_PROFILE_SQL),
 ]
 

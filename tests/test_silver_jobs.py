@@ -16,6 +16,10 @@ from tests.oracle import assert_same_bag, duck
 CASES = [
     (S.merge_batches_into_silver, S.MERGE_BATCHES_INTO_SILVER_SQL),
     (S.resume_silver_after_stop, S.MERGE_BATCHES_INTO_SILVER_SQL),
+    (S.merge_late_batches, S.MERGE_BATCHES_INTO_SILVER_SQL),
+    (S.withdraw_faulty_batches, S.WITHDRAW_FAULTY_BATCHES_SQL),
+    (S.later_cancelled_flights, S.LATER_CANCELLED_FLIGHTS_SQL),
+    (S.recent_delay_features, S.RECENT_DELAY_FEATURES_SQL),
     (S.upsert_flights, S.UPSERT_FLIGHTS_SQL),
     (S.corrected_flights, S.CORRECTED_FLIGHTS_SQL),
     (S.silver_partition_inventory, S.SILVER_PARTITION_INVENTORY_SQL),
