@@ -13,8 +13,8 @@ five-word shingles. The work goes in these steps, all as Spark jobs:
 4. Partners that were not proposed, because a text had likelier ones, are all tried in a second
    pass if the two texts still lie in different components. Partners in one component need no test.
    A region's texts are gathered once for this, so the work moved grows with the texts, not pairs.
-5. A region that was cut may have parted a text from its copies: every text there is also held
-   against the region's best-linked text, until no component changes.
+5. A region that was cut may have parted a text from its copies. Its texts are dealt to blocks, and
+   every block is compared with every other one, except where both hold one and the same component.
 """
 
 from __future__ import annotations
@@ -37,12 +37,14 @@ REGION_LEVELS = 4
 REGION_TEXTS = 2048  # compared within one task; larger regions are cut along their order
 TEXT_SHINGLES = 1024  # a longer text counts as several towards that limit
 FIRST_PARTNERS = 3  # tried per text in the first pass; the second pass tries all others
+MANY_PARTNERS = 32  # likely ones per text, from which on a part's sets are compared all at once
 
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _random.integers(0, 1 << 32, HASHES, dtype=np.uint64).astype(np.uint32)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _BLOCK = 2048
+_MEMBER = ["doc_id", "component", "signature", "block"]
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -149,24 +151,56 @@ def _confirm_batches(size: int, percent: int):
     return confirm
 
 
+def _open_pairs(members: pa.StructArray, tree: int, least_agreement: int) -> np.ndarray:
+    """Which two members may be linked, lie in different components and are not compared elsewhere.
+
+    Of two blocks only pairs across them count. Texts that share a region of a tree before ``tree``
+    are compared there.
+    """
+    groups, blocks = members.field("component").to_numpy(), members.field("block").to_numpy()
+    together = np.frombuffer(b"".join(members.field("signature").to_pylist()), np.uint16).reshape(-1, HASHES)
+    likely = (_agreements(together) >= least_agreement) & (groups[:, None] != groups[None, :])
+    if (blocks != blocks[0]).any():
+        likely &= blocks[:, None] != blocks[None, :]
+    for earlier in range(tree):
+        prefix = together[:, earlier * LEVELS:earlier * LEVELS + REGION_LEVELS]
+        _, prefix = np.unique(prefix, axis=0, return_inverse=True)
+        likely &= prefix[:, None] != prefix[None, :]
+    return likely
+
+
 def _open_members(least_agreement: int):
     """The members of each region part that may be linked to a text of another component there."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for region, members in zip(batch.column("region"), batch.column("members"), strict=True):
+            for region, tree, members in zip(batch.column("region"), batch.column("tree"), batch.column("members"), strict=True):
                 rows = members.values
-                groups = rows.field("component").to_numpy()
-                together = np.frombuffer(b"".join(rows.field("signature").to_pylist()), np.uint16).reshape(-1, HASHES)
-                likely = (_agreements(together) >= least_agreement) & (groups[:, None] != groups[None, :])
-                chosen = pa.array(np.flatnonzero(likely.any(axis=1)))
+                chosen = pa.array(np.flatnonzero(_open_pairs(rows, tree.as_py(), least_agreement).any(axis=1)))
                 if len(chosen):
                     rows = rows.take(chosen)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([region.as_py()] * len(chosen)), rows.field("doc_id"), rows.field("component"), rows.field("signature")],
-                        names=["region", "doc_id", "component", "signature"])
+                        [pa.array([region.as_py()] * len(chosen)), pa.array([tree.as_py()] * len(chosen), pa.int32()),
+                         *(rows.field(name) for name in _MEMBER)], names=["region", "tree", *_MEMBER])
     return find
 
 
+def _shared_counts(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """How many shingles each two sets share, by products of tables of who holds which shingle."""
+    _, place, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = holders > 1
+    rows = np.repeat(np.arange(len(sets)), sizes)[several[place]]
+    place = (np.cumsum(several) - 1)[place[several[place]]]
+    order = np.argsort(place, kind="stable")
+    rows, place = rows[order], place[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(several.sum()), _BLOCK):
+        own = slice(*np.searchsorted(place, [first, first + _BLOCK]))
+        table = np.zeros((len(sets), _BLOCK), np.float32)
+        table[rows[own], place[own] - first] = 1
+        total += table @ table.T
+    return total.astype(np.int64)
+
+
 def _link_members(least_agreement: int, size: int, percent: int):
     """Links between the components of one region part, found on the full shingle sets.
 
@@ -175,21 +209,25 @@ def _link_members(least_agreement: int, size: int, percent: int):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = []
-            for members in batch.column("members"):
+            for tree, members in zip(batch.column("tree"), batch.column("members"), strict=True):
                 rows = members.values
                 ids, groups = rows.field("doc_id").to_numpy(), rows.field("component").to_numpy().copy()
-                together = np.frombuffer(b"".join(rows.field("signature").to_pylist()), np.uint16).reshape(-1, HASHES)
-                likely = _agreements(together) >= least_agreement
+                likely = _open_pairs(rows, tree.as_py(), least_agreement)
                 sets = [s for _, data, offsets in text_chunks(rows.field("text")) for s in shingle_sets(data, offsets, size)]
                 sizes = np.array([len(s) for s in sets])
+                # Where many texts are alike they hold few different shingles, and a product is faster.
+                counts = _shared_counts(sets, sizes) if likely.sum() > MANY_PARTNERS * len(ids) else None
                 for a in range(len(ids)):
                     others = np.flatnonzero(likely[a, a + 1:] & (groups[a + 1:] != groups[a])) + a + 1
                     if not len(others):
                         continue
-                    joined = np.concatenate([sets[b] for b in others])
-                    place = np.minimum(np.searchsorted(sets[a], joined), len(sets[a]) - 1)
-                    ends = np.cumsum(sizes[others])
-                    shared = np.diff(np.concatenate([[0], np.cumsum(sets[a][place] == joined)])[np.concatenate([[0], ends])])
+                    if counts is None:
+                        joined = np.concatenate([sets[b] for b in others])
+                        place = np.minimum(np.searchsorted(sets[a], joined), len(sets[a]) - 1)
+                        ends = np.cumsum(sizes[others])
+                        shared = np.diff(np.concatenate([[0], np.cumsum(sets[a][place] == joined)])[np.concatenate([[0], ends])])
+                    else:
+                        shared = counts[a, others]
                     for b in others[100 * shared >= percent * (sizes[a] + sizes[others] - shared)]:
                         if groups[b] != groups[a]:
                             links.append((int(ids[a]), int(ids[b])))
@@ -199,6 +237,35 @@ def _link_members(least_agreement: int, size: int, percent: int):
     return link
 
 
+def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each text's ``component``, which is its own doc_id if it has no link."""
+    return (rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id")))
+
+
+def _block_pairs(regions: DataFrame, components: DataFrame, block_texts: int) -> DataFrame:
+    """Deal the texts of each region to blocks, and give every two blocks a ``part`` of their own.
+
+    A component that fills a block has blocks to itself, which are not paired with one another.
+    The others stay whole and share blocks.
+    """
+    region = ["tree", "prefix"]
+    members = _with_components(regions.select("doc_id", "weight", *region).distinct(), components)
+    sizes = members.groupBy(*region, "component").agg(F.sum("weight").alias("size"))
+    sizes = sizes.withColumn("alone", F.when(F.col("size") >= block_texts, F.col("component")))
+    shared = sizes.groupBy(*region).agg(F.sum(F.when(F.col("alone").isNull(), F.col("size"))).alias("shared"), F.count("*").alias("n"))
+    dealt = sizes.join(shared.where("n > 1"), region).select(
+        *region, "component", "alone", F.ceil(F.when(F.col("alone").isNull(), F.col("shared")).otherwise(F.col("size")) / block_texts).alias("blocks"))
+    number = F.pmod(F.xxhash64(F.when(F.col("alone").isNull(), F.col("component")).otherwise(F.col("doc_id"))), F.col("blocks"))
+    members = members.join(dealt, [*region, "component"]).select(
+        "doc_id", *region, "component", "alone", F.xxhash64("alone", number).alias("block"))
+    blocks = members.groupBy(*region, "block").agg(F.min("alone").alias("alone"))
+    pairs = blocks.join(blocks.select(*region, F.col("block").alias("other"), F.col("alone").alias("other_alone")), region)
+    pairs = pairs.where("block <= other and not coalesce(alone = other_alone, false)").select(
+        *region, F.explode(F.array_distinct(F.array("block", "other"))).alias("block"), F.xxhash64("block", "other").alias("part"))
+    return members.drop("alone").join(pairs, [*region, "block"])
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80,
                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Group texts whose shingle sets are at least ``percent`` per cent alike.
@@ -233,7 +300,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80,
          F.floor(F.col("place") / REGION_TEXTS) * 2,
          F.floor((F.col("place") + REGION_TEXTS // 2) / REGION_TEXTS) * 2 + 1))
          .otherwise(F.array(F.lit(0).cast("long")))))
-     .select("doc_id", "tree", "prefix", "part", "cut").write.parquet(f"{work}/regions"))
+     .select("doc_id", "weight", "tree", "prefix", "part", "cut").write.parquet(f"{work}/regions"))
     regions = spark.read.parquet(f"{work}/regions")
     signatures = first.select("doc_id", "signature")
 
@@ -241,17 +308,19 @@ def near_duplicates(documents: DataFrame, percent: int = 80,
         share = percent / 100  # four standard deviations below the expected agreement
         return max(1, int(HASHES * share - 4.2 * (HASHES * share * (1 - share)) ** 0.5))
 
-    def parts(components: DataFrame | None) -> DataFrame:
-        members = regions.join(signatures, "doc_id")
-        if components is None:
-            members = members.withColumn("component", F.col("doc_id"))
-        else:
-            members = (members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                       .withColumn("component", F.coalesce("component", "doc_id")))
-        return members.groupBy(F.xxhash64("tree", "prefix", "part").alias("region")).agg(
-            F.collect_list(F.struct("doc_id", "component", "signature")).alias("members"),
+    def parts(members: DataFrame) -> DataFrame:
+        return members.join(signatures, "doc_id").groupBy(F.xxhash64("tree", "prefix", "part").alias("region")).agg(
+            F.min("compared_before").alias("tree"), F.collect_list(F.struct(*_MEMBER)).alias("members"),
             F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
 
+    def link(members: DataFrame, name: str) -> DataFrame:
+        open_members = parts(members).select("region", "tree", "members").mapInArrow(
+            _open_members(least_agreement()), "region long, tree int, doc_id long, component long, signature binary, block long")
+        (open_members.join(texts, "doc_id").groupBy("region", "tree")
+         .agg(F.collect_list(F.struct(*_MEMBER, "text")).alias("members")).select("tree", "members")
+         .mapInArrow(_link_members(least_agreement(), shingle_words, percent), "a long, b long").write.parquet(f"{work}/{name}"))
+        return spark.read.parquet(f"{work}/{name}")
+
     def confirm(pairs: DataFrame, name: str) -> DataFrame:
         left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
         right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
@@ -260,48 +329,19 @@ def near_duplicates(documents: DataFrame, percent: int = 80,
          .write.parquet(f"{work}/{name}"))
         return spark.read.parquet(f"{work}/{name}")
 
-    proposed = parts(None).select("members").mapInArrow(_propose_batches(least_agreement()), "a long, b long")
+    whole = regions.withColumn("block", F.lit(0).cast("long")).withColumn("compared_before", F.lit(0))
+    proposed = parts(whole.withColumn("component", F.col("doc_id"))).select("members").mapInArrow(
+        _propose_batches(least_agreement()), "a long, b long")
     links = confirm(proposed.distinct(), "links-0")
-    members = parts(connected_components(links)).select("region", "members").mapInArrow(
-        _open_members(least_agreement()), "region long, doc_id long, component long, signature binary")
-    (members.join(texts, "doc_id").groupBy("region")
-     .agg(F.collect_list(F.struct("doc_id", "component", "signature", "text")).alias("members")).select("members")
-     .mapInArrow(_link_members(least_agreement(), shingle_words, percent), "a long, b long").write.parquet(f"{work}/links-1"))
-    links = links.unionByName(spark.read.parquet(f"{work}/links-1"))
+    links = links.unionByName(link(_with_components(whole, connected_components(links)), "links-1"))
     components = connected_components(links)
-    if not regions.where("cut").isEmpty():
-        links = _link_to_centres(regions.where("cut"), links, components, confirm)
-        components = connected_components(links)
+    cut = regions.where("cut")
+    if not cut.isEmpty():
+        pairs = _block_pairs(cut, components, REGION_TEXTS // 2).withColumn("compared_before", F.col("tree"))
+        components = connected_components(links.unionByName(link(pairs, "links-2")))
 
     found = (sketches.join(equal, "set_key", "left")
              .join(components.withColumnRenamed("node", "first"), "first", "left")
              .withColumn("component_id", F.coalesce("component", "first", "doc_id")))
     return found.select("doc_id", "n_shingles", "component_id",
                         (F.col("doc_id") == F.col("component_id")).alias("kept"))
-
-
-def _link_to_centres(regions: DataFrame, links: DataFrame, components: DataFrame, confirm) -> DataFrame:
-    """Hold each text of a cut region against the text there with the most links so far.
-
-    Copies of one text are often less alike to one another than to the text they stem from, which
-    gathers the most links and so is found here. Rounds go on while they add links.
-    """
-    rounds = 0
-    while True:
-        rounds += 1
-        ends = links.select(F.col("a").alias("doc_id")).unionByName(links.select(F.col("b").alias("doc_id")))
-        degrees = ends.groupBy("doc_id").agg(F.count("*").alias("links"))
-        members = (regions.select("doc_id", "tree", "prefix").distinct()
-                   .join(degrees, "doc_id", "left")
-                   .join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                   .withColumn("component", F.coalesce("component", "doc_id")))
-        centres = members.groupBy("tree", "prefix").agg(
-            F.max(F.struct(F.coalesce("links", F.lit(0)).alias("links"), -F.col("doc_id"), "component")).alias("centre"))
-        pairs = (members.join(centres, ["tree", "prefix"]).where("component <> centre.component")
-                 .select(F.least("doc_id", -F.col("centre.col2")).alias("a"),
-                         F.greatest("doc_id", -F.col("centre.col2")).alias("b")).distinct())
-        added = confirm(pairs, f"centre-links-{rounds}")
-        if added.isEmpty():
-            return links
-        links = links.unionByName(added)
-        components = connected_components(links)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from contrail.llm import near_duplicates as near_duplicates_module
 from contrail.llm.components import connected_components
 from contrail.llm.mixing import mix_sources
 from contrail.llm.near_duplicates import near_duplicates
@@ -47,6 +48,31 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(documents.where("false")).count() == 0
 
 
+def test_near_duplicates_in_a_large_family_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "REGION_TEXTS", 8)
+    random = np.random.default_rng(8)
+    template = [f"w{n}" for n in range(150)]
+    texts = []
+    for i in range(250):  # all share the template; every two texts in a row are near copies
+        words = list(template)
+        for at in random.choice(28, 2, replace=False) * 5 + 5:
+            words[at] = f"own{i}"
+        copy = list(words)
+        for at in random.choice(28, 2, replace=False) * 5 + 7:
+            copy[at] = f"edited{i}"
+        texts += [" ".join(words), " ".join(copy)]
+    order = random.permutation(len(texts))
+    sets = [_shingles(texts[i]) for i in order]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    component = list(range(len(sets)))
+    for a, b in links:
+        low, high = sorted((component[a], component[b]))
+        component = [low if c == high else c for c in component]
+    assert len(set(component)) > 50
+    documents = spark.createDataFrame([(n, texts[i]) for n, i in enumerate(order)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(documents, percent=85).collect()} == dict(enumerate(component))
+
+
 def test_mix_reaches_targets_and_reruns_agree(spark):
     random = np.random.default_rng(2)
     sources = ["a", "b", "c", "d", None]
