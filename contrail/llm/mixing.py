@@ -54,21 +54,23 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, total_share: float = TOTAL_SHARE,
-                max_passes: int = MAX_PASSES, seed: int = 0) -> DataFrame:
+                max_passes: int = MAX_PASSES, seed: int = 0, whole_rows: bool = False) -> DataFrame:
     """Decide how often the mix takes each document.
 
     Returns one row per input row: ``doc_id``, ``source``, ``size`` (words), ``source_size``,
     ``target`` (its source's budget), ``passes`` (times taken) and ``taken`` (words taken). A
     source's taken words differ from its target by half a document at most. Null and blank texts
     have size 0. Rows with one doc_id draw one key and are ordered by size then, so they are taken
-    separately. An empty table gives an empty result.
+    separately; rows without one draw by their text. With ``whole_rows`` the input row comes along as
+    the struct ``row``. An empty table gives an empty result.
     """
     size = F.size(words(F.col("text").cast("string"))).cast("long")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    chance = (F.xxhash64(F.col("doc_id"), F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
+    chance = (F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
+    row = ["row"] if whole_rows else []
     work = fresh_dir(documents.sparkSession, "mixing")
-    (documents.select("doc_id", "source", size.alias("size"), text.alias("text"))
-     .select("doc_id", "source", "size", (-F.log(chance) / quality_weight(F.col("text"), F.col("size"))).alias("key"))
+    (documents.select("doc_id", "source", size.alias("size"), text.alias("text"), *(F.struct("*").alias(name) for name in row))
+     .select("doc_id", "source", "size", *row, (-F.log(chance) / quality_weight(F.col("text"), F.col("size"))).alias("key"))
      .withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES).cast("int"))
      .write.parquet(f"{work}/keys"))
     keys = documents.sparkSession.read.parquet(f"{work}/keys")
@@ -90,4 +92,4 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
     return (joined.withColumn("whole", whole)
             .withColumn("passes", (F.col("whole") + F.when((F.col("size") > 0) & (middle <= rest), 1).otherwise(0)).cast("int"))
             .select("doc_id", "source", "size", "source_size", "target", "passes",
-                    (F.col("passes") * F.col("size")).cast("long").alias("taken")))
+                    (F.col("passes") * F.col("size")).cast("long").alias("taken"), *row))

@@ -25,8 +25,14 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: st
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % or more of its five-word shingles."""
-    groups = near_duplicates.near_duplicates(documents)
-    return documents.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select(documents.columns)
+    stored = fresh_dir(spark, "keyed-documents")  # doc_id may repeat or be null, so every row gets a key
+    documents.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = (rows.select("row_key", "doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
+            .groupBy("component_id").agg(smallest.alias("kept")).select("kept.row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(documents.columns)
 
 
 def redact_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
@@ -37,9 +43,8 @@ def redact_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Repeat, keep or leave out documents so that the sources reach their target weights."""
-    passes = mixing.mix_sources(documents).where("passes > 0").select("doc_id", "passes")
-    return (documents.join(passes, "doc_id").withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("passes"))))
-            .select(documents.columns))
+    mixed = mixing.mix_sources(documents, whole_rows=True).where("passes > 0")
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("passes")))).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
