@@ -5,8 +5,9 @@ gives each node some neighbours. Then rounds of NN-descent follow: every node is
 its neighbours, and the nodes that meet there are neighbours of neighbours; each keeps the nearest
 it met. Queries search the graph greedily: from the neighbours of their own node they go on to the
 neighbours of the nearest nodes found, for a fixed number of hops. Every step is a Spark join or
-grouping over one-byte-per-component codes of the vectors; the nearest found are compared once
-more with the original vectors, in double precision.
+grouping over one-byte-per-component codes of the vectors, each with a scale of its own, so a very
+long vector doesn't blur the others; the nearest found are compared once more with the original
+vectors, in double precision.
 
 Vectors get one more component that makes all equally long (it adds nothing to an inner product
 with a query, whose own is 0), so the nearest by inner product are also near each other.
@@ -30,11 +31,22 @@ MEETING_NODES = 64  # more nodes at one place meet in several groups
 HOPS, EXPANDED, KEPT = 3, 80, 300
 COMPARED = 48  # nodes per query compared by the original vectors
 SAMPLE_VECTORS = 2048  # of which the projections' medians are taken
-_NEIGHBOR = "array<struct<near: int, other: long>>"
+_NEIGHBOR = "array<struct<near: float, other: long>>"
 
 
-def _codes(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(len(column), -1).astype(np.float32)
+def _codes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Components as whole numbers, and each vector's scale and filler.
+
+    Products of whole numbers are exact, so two vectors are equally near wherever they meet.
+    """
+    rows = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+    scale, filler = np.ascontiguousarray(rows[:, -8:]).view(np.float32).T
+    return rows[:, :-8].view(np.int8).astype(np.float32), scale, filler
+
+
+def _points(column: pa.Array) -> np.ndarray:
+    codes, scale, filler = _codes(column)
+    return np.column_stack([codes * scale[:, None], filler])
 
 
 def _meet(rows: DataFrame, most: int, seed: int, fields: list[str]) -> DataFrame:
@@ -53,8 +65,9 @@ def _nearest_met(most: int):
                 ids, bars = met.values.field("node").to_numpy(), met.values.field("bar").to_numpy()
                 if len(ids) < 2:
                     continue
-                codes = _codes(met.values.field("code"))
-                products = codes @ codes.T
+                codes, scale, filler = _codes(met.values.field("code"))
+                products = (codes @ codes.T) * (scale[:, None] * scale)
+                products += filler[:, None] + filler + filler[:, None] * filler
                 products[ids[:, None] == ids[None, :]] = -np.inf
                 if len(ids) > most:
                     best = np.argpartition(-products, most - 1, axis=1)[:, :most]
@@ -64,7 +77,7 @@ def _nearest_met(most: int):
                 row, column = np.nonzero(products > bars[:, None])
                 nodes.append(ids)
                 counts.append(np.bincount(row, minlength=len(ids)))
-                near.append(products[row, column].astype(np.int32))
+                near.append(products[row, column])
                 other.append(ids[best[row, column]])
             if nodes:
                 yield _neighbor_rows(*map(np.concatenate, (nodes, counts, near, other)))
@@ -72,7 +85,7 @@ def _nearest_met(most: int):
 
 
 def _neighbor_rows(nodes: np.ndarray, counts: np.ndarray, near: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
-    values = pa.StructArray.from_arrays([pa.array(near, pa.int32()), pa.array(other)], names=["near", "other"])
+    values = pa.StructArray.from_arrays([pa.array(near, pa.float32()), pa.array(other)], names=["near", "other"])
     lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), values)
     some = pa.array(counts > 0)
     return pa.RecordBatch.from_arrays([pa.array(nodes), lists], names=["node", "found"]).filter(some)
@@ -99,35 +112,35 @@ class VectorTable:
         self.rows = self.store(rows.where(F.size("vector") == self.size), "rows")
         length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
         self.nodes = self.rows.groupBy("node").agg(F.any_value("vector").alias("vector")).withColumn("length", length)
-        top = self.nodes.agg(F.max("length"), F.max(F.array_max(F.transform("vector", F.abs))),
-                             F.max(F.lit(1))).first()
-        self.longest, widest = top[0] or 1.0, top[1] or 1.0
-        filler = F.sqrt(F.greatest(F.lit(self.longest) - F.col("length"), F.lit(0.0)))
-        self.codes = self.store(_coded(self.nodes.withColumn("filler", filler), max(widest, 1e-300), self.longest), "codes")
+        self.codes = self.store(_coded(self.nodes, self.nodes.agg(F.max("length")).first()[0] or 1.0), "codes")
 
     def store(self, rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{self.work}/{name}")
         return self.spark.read.parquet(f"{self.work}/{name}")
 
 
-def _coded(nodes: DataFrame, widest: float, longest: float) -> DataFrame:
-    """One signed byte per component, and two more that share the filler out."""
+def _coded(nodes: DataFrame, longest: float) -> DataFrame:
+    """One signed byte per component, then the vector's scale and its filler as four-byte floats.
+
+    Both are for a longest vector of length 1. The filler is stored less 1, which keeps its digits
+    when it is close to 1; products of fillers are then less 1 too, which changes no order.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = len(batch.column("vector")[0]) if batch.num_rows else 1
             values = batch.column("vector").flatten().to_numpy().reshape(-1, size)
-            parts = max(1, int(np.ceil(longest / widest ** 2)))  # a long filler is spread over several bytes
-            parts = min(parts, 64)
-            filler = np.repeat(batch.column("filler").to_numpy()[:, None] / np.sqrt(parts), parts, axis=1)
-            codes = np.clip(np.rint(np.hstack([values, filler]) * (127 / widest)), -127, 127).astype(np.int8)
+            widest = np.abs(values).max(axis=1, keepdims=True)
+            share = np.minimum(batch.column("length").to_numpy() / longest, 1)
+            floats = np.column_stack([widest[:, 0] / np.sqrt(longest) / 127, -share / (1 + np.sqrt(1 - share))]).astype(np.float32)
+            codes = np.hstack([np.rint(values / widest * 127).astype(np.int8).view(np.uint8), floats.view(np.uint8)])
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([c.tobytes() for c in codes], pa.binary())],
                                              names=["node", "code"])
-    return nodes.select("node", "vector", "filler").mapInArrow(encode, "node long, code binary")
+    return nodes.select("node", "vector", "length").mapInArrow(encode, "node long, code binary")
 
 
 def _bucketed(codes: DataFrame, seed: int) -> DataFrame:
     """Place every node in one bucket per tree: the side it lies on of some random hyperplanes."""
-    sample = _codes(codes.orderBy("node").limit(SAMPLE_VECTORS).toArrow()["code"].combine_chunks())
+    sample = _points(codes.orderBy("node").limit(SAMPLE_VECTORS).toArrow()["code"].combine_chunks())
     levels = max(0, int(np.ceil(np.log2(max(codes.count(), 1) / BUCKET_NODES))))
     planes = np.random.default_rng(seed).standard_normal((sample.shape[1], TREES * levels)).astype(np.float32)
     middles = np.median(sample @ planes, axis=0)
@@ -135,7 +148,7 @@ def _bucketed(codes: DataFrame, seed: int) -> DataFrame:
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            side = (_codes(batch.column("code")) @ planes > middles).reshape(batch.num_rows, TREES, levels)
+            side = (_points(batch.column("code")) @ planes > middles).reshape(batch.num_rows, TREES, levels)
             places = (side @ bits + (np.arange(TREES) << levels)).ravel()
             row = pa.array(np.repeat(np.arange(batch.num_rows), TREES))
             yield pa.RecordBatch.from_arrays([pa.array(places), batch.column("node").take(row), batch.column("code").take(row)],
@@ -160,21 +173,20 @@ def build_graph(table: VectorTable, rounds: int = ROUNDS, seed: int = 0) -> Data
     return graph
 
 
-def _score_links(size: int):
+def _score_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Inner products of the queries met at a node with that node's neighbours."""
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for met, others in zip(batch.column("met"), batch.column("links"), strict=True):
-                ids, bars = met.values.field("node").to_numpy(), met.values.field("bar").to_numpy()
-                queries, links = _codes(met.values.field("code")), _codes(others.values.field("code"))
-                products = queries[:, :size] @ links[:, :size].T
-                row, column = np.nonzero(products > bars[:, None])
-                rows.append((ids, np.bincount(row, minlength=len(ids)), products[row, column].astype(np.int32),
-                             others.values.field("node").to_numpy()[column]))
-            if rows:
-                yield _neighbor_rows(*map(np.concatenate, zip(*rows, strict=True)))
-    return score
+    for batch in batches:
+        rows = []
+        for met, others in zip(batch.column("met"), batch.column("links"), strict=True):
+            ids, bars = met.values.field("node").to_numpy(), met.values.field("bar").to_numpy()
+            queries, query_scale, _ = _codes(met.values.field("code"))
+            links, link_scale, _ = _codes(others.values.field("code"))
+            products = (queries @ links.T) * (query_scale[:, None] * link_scale)
+            row, column = np.nonzero(products > bars[:, None])
+            rows.append((ids, np.bincount(row, minlength=len(ids)), products[row, column],
+                         others.values.field("node").to_numpy()[column]))
+        if rows:
+            yield _neighbor_rows(*map(np.concatenate, zip(*rows, strict=True)))
 
 
 def search_graph(table: VectorTable, graph: DataFrame, queries: DataFrame, hops: int = HOPS) -> DataFrame:
@@ -187,7 +199,7 @@ def search_graph(table: VectorTable, graph: DataFrame, queries: DataFrame, hops:
     links = (ways.join(table.codes.select(F.col("node").alias("other"), "code"), "other")
              .groupBy("node").agg(F.collect_list(F.struct(F.col("other").alias("node"), "code")).alias("links")))
     links = table.store(links, "links").withColumnRenamed("node", "place")
-    start = F.array(F.struct(F.lit(2**31 - 1).alias("near"), F.col("node").alias("other")))
+    start = F.array(F.struct(F.lit(float(2**31)).cast("float").alias("near"), F.col("node").alias("other")))
     state = queries.select("node", start.alias("found"), F.array().cast("array<long>").alias("done"))
     for hop in range(hops + 1):
         fresh = F.filter(F.col("found.other"), lambda other: ~F.array_contains("done", other))
@@ -195,7 +207,7 @@ def search_graph(table: VectorTable, graph: DataFrame, queries: DataFrame, hops:
         bar = F.when(F.size("found") < KEPT, F.lit(float(-2**31))).otherwise(F.element_at("found", -1)["near"].cast("double"))
         sent = state.join(table.codes, "node").select(F.explode("next").alias("place"), "node", "code", bar.alias("bar"))
         met = _meet(sent, 1024, hop, ["node", "code", "bar"]).join(links, "place").select("met", "links")
-        found = met.mapInArrow(_score_links(table.size), f"node long, found {_NEIGHBOR}")
+        found = met.mapInArrow(_score_links, f"node long, found {_NEIGHBOR}")
         nothing = F.lit(None).cast("array<long>")
         every = F.array_distinct(F.flatten(F.collect_list("found")))
         state = table.store(

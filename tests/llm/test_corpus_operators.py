@@ -118,3 +118,14 @@ def test_nearest_vectors_match_brute_force(spark):
         hits += len(set(best) & {i for i, _ in rows_})
         assert len(rows_) == 20 and np.allclose([s for _, s in rows_], [scores[i] for i, _ in rows_])
     assert hits >= 0.95 * 20 * len(found)
+
+
+def test_one_very_long_vector_leaves_the_nearest_of_others_alone(spark):
+    random = np.random.default_rng(7)
+    vectors = random.normal(size=(300, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[5] *= 3000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest_vectors(table, F.col("vec_id") % 20 == 0, most=20).collect()}
+    best = {(q, int(i)) for q in range(0, 300, 20) for i in [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:20]}
+    assert len(found & best) >= 0.95 * len(best)
