@@ -34,15 +34,18 @@ def _with_levels(rows: DataFrame) -> DataFrame:
             .withColumn("suffix", F.substring_index("host", ".", -1)))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """Posterior share of good pages for every host in ``outcomes`` (``host``, ``good`` 0/1).
+def host_reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Posterior share of good pages for every ``host`` in ``outcomes`` (with ``good`` 0/1) and ``hosts``.
 
-    Returns ``host``, ``labelled`` (pages counted), ``share`` and ``bound``; one further row with a
-    null host has the figures of a host that has no labels. Rows with a null outcome don't count.
+    Returns ``host``, ``labelled`` (pages counted), ``share`` and ``bound``. A host without labels has
+    the share of its domain, or else of its suffix, or else of all pages. Rows with a null outcome
+    don't count, and without any outcome the result is empty.
     """
-    counts = _with_levels(outcomes.where("good is not null").groupBy("host").agg(
-        F.count("*").alias("n"), F.sum("good").alias("k"), F.lit(1).alias("one")))
-    total = counts.groupBy("one").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
+    every = outcomes.where("good is not null").select("host", "good").unionByName(
+        hosts.select("host", F.lit(None).cast("int").alias("good")).distinct())
+    counts = _with_levels(every.groupBy("host").agg(
+        F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("k"), F.lit(1).alias("one")))
+    total = counts.groupBy("one").agg(F.sum("n").alias("n"), F.sum("k").alias("k")).where("n > 0")
     prior = total.select("one", ((F.col("k") + 1) / (F.col("n") + 2)).alias("mean"))
     above = "one"
     for level in reversed(LEVELS):
@@ -57,13 +60,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         posterior = shrunk.withColumn("mean", (F.col("k") + F.col("strength") * F.col("mean")) / F.col("weight"))
         prior, above = posterior.select(level, "one", "mean"), level
     bound = F.col("mean") - BOUND_DEVIATIONS * F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
-    hosts = posterior.select("host", F.col("n").alias("labelled"), F.col("mean").alias("share"), bound.alias("bound"))
-    unknown = total.join(spread, "one").select(
-        F.lit(None).cast("string").alias("host"), F.lit(0).cast("long").alias("labelled"),
-        ((F.col("k") + 1) / (F.col("n") + 2)).alias("mean"), (1 / F.col("spread")).alias("weight"))
-    return hosts.unionByName(unknown.select(
-        "host", "labelled", F.col("mean").alias("share"),
-        (F.col("mean") - BOUND_DEVIATIONS * F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))).alias("bound")))
+    return posterior.select("host", F.col("n").alias("labelled"), F.col("mean").alias("share"), bound.alias("bound"))
 
 
 def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str]],
@@ -72,8 +69,8 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, st
 
     ``rules`` are (verdict, ``host/path``) pairs: a rule fits its host and all subdomains if the
     url's path starts with the rule's, and the longest fitting rule decides. Else the host's
-    reputation does; a host without labels has that of an average one, and without any labels at
-    all nothing is blocked. Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits),
+    reputation does; a host without labels has that of its domain or suffix, and without any
+    labels at all nothing is blocked. Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits),
     ``share``, ``bound`` and ``verdict``. Repeated pages are judged alike; other columns are not read.
     """
     host, path = url_parts(F.col("url").cast("string"))
@@ -86,12 +83,8 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, st
         fitting.append(F.when(fits, F.lit(rule)))
         verdicts.append(F.when(fits, F.lit(verdict)))
     judged = judged.withColumn("rule", F.coalesce(*fitting)).withColumn("ruled", F.coalesce(*verdicts))
-    reputation = host_reputation(outcomes)
-    known = reputation.where("host is not null").select("host", "share", "bound")
-    average = reputation.where("host is null").agg(F.max("share").alias("s"), F.max("bound").alias("b")).first()
-    judged = (judged.join(known, "host", "left")
-              .withColumn("share", F.coalesce("share", F.lit(average.s)))
-              .withColumn("bound", F.coalesce("bound", F.lit(average.b))))
+    reputation = host_reputation(outcomes, judged.select("host"))
+    judged = judged.join(reputation.select("host", "share", "bound"), "host", "left")
     blocked = F.coalesce(F.col("bound") < min_good_share, F.lit(False))
     return judged.select("page_id", "host", "path", "rule", "share", "bound", F.coalesce(
         "ruled", F.when(blocked, "block").otherwise("allow")).alias("verdict"))
