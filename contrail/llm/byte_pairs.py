@@ -202,6 +202,28 @@ def _encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(vocabulary.encode_strings, vocabulary.pieces, vocabulary.special)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary_path: str) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder(vocabulary_path)
+    for batch in batches:
+        for first, ids, offsets in encoder.encode(batch.column("text")):
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(lists)), lists], names=["doc_id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary_path: str) -> Iterator[pa.RecordBatch]:
+    vocabulary = _vocabulary(vocabulary_path)
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            texts = [vocabulary.decode(ids.values.to_numpy().tolist()) if ids.is_valid else "" for ids in part.column("ids")]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())],
+                                             names=["doc_id", "ids", "text"])
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text")
+
+
 def encode_texts(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     """Encode the whole ``text`` of each row: ``doc_id`` and ``ids`` (array of int).
 
@@ -209,26 +231,16 @@ def encode_texts(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     ids. Rows are independent, so repeated doc_id values are fine. Other columns are not read.
     The file at ``vocabulary_path`` must be readable on every executor.
     """
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary_path)
-        for batch in batches:
-            for first, ids, offsets in encoder.encode(batch.column("text")):
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view(np.int32)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(lists)), lists], names=["doc_id", "ids"])
-    return documents.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text").mapInArrow(
-        encode, "doc_id long, ids array<int>")
+    return _texts(documents).mapInArrow(lambda batches: _encoded(batches, vocabulary_path), "doc_id long, ids array<int>")
 
 
 def decode_texts(tokens: DataFrame, vocabulary_path: str) -> DataFrame:
     """Decode ``ids`` back to ``text``, keeping ``doc_id`` and ``ids``; null or no ids give an empty text."""
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(vocabulary_path)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = [vocabulary.decode(ids.values.to_numpy().tolist()) if ids.is_valid else ""
-                         for ids in part.column("ids")]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())],
-                                                 names=["doc_id", "ids", "text"])
-    return tokens.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
+    return tokens.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decoded(batches, vocabulary_path), "doc_id long, ids array<int>, text string")
+
+
+def round_trip_texts(documents: DataFrame, vocabulary_path: str) -> DataFrame:
+    """``encode_texts`` followed by ``decode_texts``, in one pass that loads the vocabulary once per worker."""
+    return _texts(documents).mapInArrow(
+        lambda batches: _decoded(_encoded(batches, vocabulary_path), vocabulary_path), "doc_id long, ids array<int>, text string")

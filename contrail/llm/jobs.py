@@ -77,8 +77,7 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document and report digests of both."""
-    tokens = byte_pairs.encode_texts(read_table(spark, data_dir, "documents"), vocabulary_path())
-    return byte_pairs.decode_texts(tokens, vocabulary_path()).select(
+    return byte_pairs.round_trip_texts(read_table(spark, data_dir, "documents"), vocabulary_path()).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

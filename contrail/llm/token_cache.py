@@ -14,8 +14,8 @@ import pyarrow as pa
 
 from contrail.llm.text_arrays import IS_SPACE, span_hashes, text_chunks
 
-CACHED_CHUNKS = 600_000  # about 100 MB; a full cache starts anew
-BATCH_BYTES = 6 << 20
+CACHED_CHUNKS = 400_000  # about 70 MB; a full cache starts anew
+BATCH_BYTES = 1 << 20  # an array of numbers per byte takes eight times as much, and there are several
 _JOINED = 2000  # chunks encoded as one text
 _LONG_CHUNK = 64  # bytes; longer ones are not kept
 # White space outside ASCII, as UTF-8 read as one number.
