@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, data_dir: str) -> Dat
 
 def encode_tokens(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts: ``doc_id``, ``ids`` and the ``text`` that they decode to."""
-    return byte_pairs.decode_texts(byte_pairs.encode_texts(documents, vocabulary_path()), vocabulary_path())
+    return byte_pairs.round_trip_texts(documents, vocabulary_path())
 
 
 STAGES = [
