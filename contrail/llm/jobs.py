@@ -8,12 +8,16 @@ variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import zlib
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from contrail.llm import (byte_pairs, host_reputation, language_id, mixing, near_duplicates, neighbor_graph, quality_classifier, quality_rules,
-                          secret_scan, token_files)
+from contrail.llm import (byte_pairs, host_reputation, language_id, mixing, near_duplicates, neighbor_graph, packing, quality_classifier,
+                          quality_rules, secret_scan, token_files)
 from contrail.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -114,3 +118,18 @@ def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources of all documents to their target weights."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+@F.arrow_udf(LongType())
+def _ids_crc32(ids: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids as little-endian 32-bit integers."""
+    raw = memoryview(ids.flatten().to_numpy().astype("<u4").tobytes())
+    ends = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())]) * 4
+    return pa.array([zlib.crc32(raw[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], pa.int64())
+
+
+def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences and report each piece's place and checksum."""
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary_path())
+    return pieces.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"),
+                         _ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

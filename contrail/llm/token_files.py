@@ -2,7 +2,7 @@
 
 Each shard holds the ids of a range of documents, in ascending doc_id order, cut into sequences of
 one length: column ``ids`` is a fixed-size list of ids (two bytes each if the vocabulary allows) and
-``mask`` one of bits (0 marks the padding after a shard's last id). Batches have a fixed number of sequences, so sequence k is
+``mask`` one of bytes (0 marks the padding after a shard's last id). Batches have a fixed number of sequences, so sequence k is
 found by division, and a memory-mapped file gives it without copying. A second file per shard lists
 the documents: doc_id, place of the first id in the shard, number of ids.
 
@@ -38,11 +38,12 @@ INDEX = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", p
 
 def _id_type(path: str) -> np.dtype:
     """The smallest type for the ids of a tokenizer file."""
-    return np.dtype(np.uint16 if _encoder(path).pieces <= 1 << 16 else np.uint32)
+    return np.dtype(np.uint16 if library_encoder(path).pieces <= 1 << 16 else np.uint32)
 
 
 @functools.lru_cache(maxsize=2)
-def _encoder(path: str) -> ChunkEncoder:
+def library_encoder(path: str) -> ChunkEncoder:
+    """Encodes texts with the ``tokenizers`` file at ``path``, without truncation, padding or added special tokens."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
@@ -65,7 +66,7 @@ class SequenceWriter:
         self.name = uuid.uuid4().hex
         self._length = length
         self._type = id_type
-        self._schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(id_type), length)), ("mask", pa.list_(pa.bool_(), length))])
+        self._schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(id_type), length)), ("mask", pa.list_(pa.uint8(), length))])
         self._files = [filesystem.open_output_stream(f"{root}/{self.name}.{kind}.arrow") for kind in ("ids", "documents")]
         self._ids = pa.ipc.new_file(self._files[0], self._schema)
         self._index = pa.ipc.new_file(self._files[1], INDEX)
@@ -90,7 +91,7 @@ class SequenceWriter:
             self._held, self._held_ids = [together[whole:]], len(together) - whole
 
     def _write(self, ids: np.ndarray, real: int) -> None:
-        mask = np.arange(len(ids)) < real
+        mask = (np.arange(len(ids)) < real).astype(np.uint8)
         self._ids.write_batch(pa.record_batch(
             [pa.FixedSizeListArray.from_arrays(pa.array(x), self._length) for x in (ids, mask)], schema=self._schema))
 
@@ -114,10 +115,10 @@ class SequenceFile:
         self.length = self._ids.schema.field("ids").type.list_size
 
     def sequence(self, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of sequence ``k``."""
+        """Ids and mask of sequence ``k``, as views into the stored batch."""
         batch = self._ids.get_batch(k // BATCH_SEQUENCES)
         at = k % BATCH_SEQUENCES * self.length
-        return tuple(batch.column(c).flatten()[at:at + self.length].to_numpy(zero_copy_only=c == "ids") for c in ("ids", "mask"))
+        return tuple(batch.column(c).flatten()[at:at + self.length].to_numpy(zero_copy_only=True) for c in ("ids", "mask"))
 
     def spans(self, start: int, count: int) -> Iterator[np.ndarray]:
         """The ids from ``start`` on, in one piece per batch that they lie in."""
@@ -147,7 +148,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str,
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, first_doc = None, None
         for batch in batches:
-            for first, ids, offsets in _encoder(tokenizer_path).encode(batch.column("text")):
+            for first, ids, offsets in library_encoder(tokenizer_path).encode(batch.column("text")):
                 if writer is None:
                     writer, first_doc = SequenceWriter(folder, sequence_ids, _id_type(tokenizer_path)), batch.column("doc_id")[0].as_py()
                 ids = np.insert(ids, offsets[1:], np.uint32(end_id))
