@@ -12,12 +12,12 @@ from contrail.llm import hard_negatives as module
 from contrail.llm.hard_negatives import hard_negatives
 
 
-def _plain(rows, positives=5, negatives=3):
+def plain_hard_negatives(rows, every, positives=5, negatives=3):
     usable = [(i, label, [math.floor(256 * x) for x in v]) for i, v, label in rows
               if label is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)]
     result = []
     for anchor, label, vector in usable:
-        if anchor % 5:
+        if anchor % every:
             continue
         scored = sorted((-sum(a * b for a, b in zip(vector, v)), i, other) for i, other, v in usable if i != anchor)
         for minus, positive, _ in [s for s in scored if s[2] == label][:positives]:
@@ -42,7 +42,7 @@ def test_hard_negatives_match_all_pairs(spark, monkeypatch, smooth):
              (520, [float("inf")] * 20, 1), (525, [0.0] * 20, 2), (530, [], 2)]
     table = spark.createDataFrame([(*r, "clash") for r in rows], "vec_id long, embedding array<double>, label int, vector string")
     found = hard_negatives(table.repartition(3), F.col("vec_id") % 5 == 0).collect()
-    expected = _plain([(i, [*v, *[0.0] * (20 - len(v))] if v is not None else None, label) for i, v, label in rows])
+    expected = plain_hard_negatives([(i, [*v, *[0.0] * (20 - len(v))] if v is not None else None, label) for i, v, label in rows], every=5)
     assert len(expected) > 300
     assert sorted(map(tuple, found)) == expected
 
