@@ -15,18 +15,21 @@ def minutes_between(earlier: Column, later: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 60_000_000
 
 
-def flown_legs(legs: DataFrame) -> DataFrame:
-    """One row per aircraft and scheduled departure, with the leg before it as ``previous``.
+def last_reports(legs: DataFrame) -> DataFrame:
+    """One row per aircraft and scheduled departure: of several reports, that with the highest ``leg_id``.
 
-    Of several reports of a leg the last one (highest ``leg_id``) counts. Legs without a tail
-    number are left out; an aircraft's first leg has a null ``previous``.
+    Legs without a tail number are left out.
     """
-    own = Window.partitionBy("tail_number")
-    reported_again = F.lead("sched_dep_at").over(own.orderBy("sched_dep_at", "leg_id")) == F.col("sched_dep_at")
-    last_reports = (legs.filter(F.col("tail_number").isNotNull()).withColumn("again", reported_again)
-                    .filter(~F.coalesce("again", F.lit(False))).drop("again"))
+    by_report = Window.partitionBy("tail_number").orderBy("sched_dep_at", "leg_id")
+    reported_again = F.lead("sched_dep_at").over(by_report) == F.col("sched_dep_at")
+    return (legs.filter(F.col("tail_number").isNotNull()).withColumn("again", reported_again)
+            .filter(~F.coalesce("again", F.lit(False))).drop("again"))
+
+
+def flown_legs(legs: DataFrame) -> DataFrame:
+    """Each leg's last report, with the leg before it as ``previous`` (null for an aircraft's first leg)."""
     before = F.struct("dest", "sched_arr_at", "on_block_at")
-    return last_reports.withColumn("previous", F.lag(before).over(own.orderBy("sched_dep_at")))
+    return last_reports(legs).withColumn("previous", F.lag(before).over(Window.partitionBy("tail_number").orderBy("sched_dep_at")))
 
 
 def turnarounds(legs: DataFrame) -> DataFrame:
