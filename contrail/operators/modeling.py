@@ -15,7 +15,7 @@ import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.operators.gold import FEATURE_COLUMNS
@@ -109,7 +109,7 @@ def sample_rows(features: DataFrame, size: int = SAMPLE_SIZE, seed: int = SPLIT_
 
 # ---------------------------------------------------------------- encoding
 
-def fit_encoder(features: DataFrame) -> PipelineModel:
+def fit_encoder(features: DataFrame, numeric_inputs: list[str] = NUMERIC_INPUTS) -> PipelineModel:
     """Fit ordinal codes on all rows; returns the indexer, -1 mapping and assembler as one model.
 
     StringIndexer sorts labels ascending and gives unseen values the code k;
@@ -123,7 +123,7 @@ def fit_encoder(features: DataFrame) -> PipelineModel:
         f"CASE WHEN `{c}__idx` >= {k} THEN {UNSEEN_CODE} ELSE `{c}__idx` END AS `{c}{CODE_SUFFIX}`"
         for c, k in zip(CATEGORICAL, sizes))
     unseen = SQLTransformer(statement=f"SELECT *, {mapped} FROM __THIS__")
-    assembler = VectorAssembler(inputCols=[f"{c}{CODE_SUFFIX}" for c in CATEGORICAL] + NUMERIC_INPUTS,
+    assembler = VectorAssembler(inputCols=[f"{c}{CODE_SUFFIX}" for c in CATEGORICAL] + numeric_inputs,
                                 outputCol="features")
     return PipelineModel(stages=[indexer, unseen, assembler])
 
@@ -168,6 +168,29 @@ def classification_counts(scored: DataFrame, label: str = "is_delayed",
             "f1": 2 * tp / denom if denom else 0.0}
 
 
+SCORE_CUTS = 200
+
+
+def ranking_quality(scored: DataFrame, label: str, score: str) -> float | None:
+    """The chance that a row of label 1 scores above one of label 0, ties counting half (AUC).
+
+    Rows are counted per distinct score, and scores are ranked within ranges of about as many rows
+    each, so no task sorts them all. None unless both labels occur.
+    """
+    counts = scored.groupBy(F.col(score).alias("score")).agg(
+        F.count_if(F.col(label) == 1).alias("ones"), F.count_if(F.col(label) == 0).alias("zeros"))
+    cuts = sorted(set(scored.approxQuantile(score, [i / SCORE_CUTS for i in range(1, SCORE_CUTS)], 1 / SCORE_CUTS / 2)))
+    ranged = counts.withColumn("part", F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col("score"))) if cuts else F.lit(0))
+    lower = Window.partitionBy("part").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    beaten = F.coalesce(F.sum("zeros").over(lower), F.lit(0)) + F.col("zeros") / 2
+    parts = (ranged.withColumn("won", F.col("ones") * beaten).groupBy("part")
+             .agg(F.sum("won").alias("won"), F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros")).orderBy("part").collect())
+    won = ones = zeros = 0.0
+    for part in parts:  # one row per range
+        won, ones, zeros = won + part.won + part.ones * zeros, ones + part.ones, zeros + part.zeros
+    return won / (ones * zeros) if ones and zeros else None
+
+
 def baseline_regression(features: DataFrame) -> DataFrame:
     """RMSE and MAE of predicting ArrDelay as DepDelay, as one row."""
     err = F.col("ArrDelay") - F.col("DepDelay")
