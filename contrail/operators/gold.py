@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +58,26 @@ def delay_features(silver: DataFrame) -> DataFrame:
     for c in FEATURE_COLUMNS:
         complete = complete & F.col(c).isNotNull()
     return rows.filter(complete)
+
+
+# Sums and counts that can be added up and taken away again, unlike means.
+SUM_COLUMNS = ["arr_delay", "arr_known", "dep_delay", "dep_known", "total_flights"]
+
+
+def delay_sums(silver: DataFrame, sign: int = 1) -> DataFrame:
+    """What silver rows add to each group of the delay summary, or take from it with ``sign`` -1."""
+    return silver.groupBy(*SUMMARY_KEYS).agg(
+        *((sign * F.coalesce(total, F.lit(0))).alias(name) for name, total in zip(SUM_COLUMNS, (
+            F.sum("ArrDelay"), F.count("ArrDelay"), F.sum("DepDelay"), F.count("DepDelay"), F.count("flight_id")), strict=True)))
+
+
+def add_sums(*parts: DataFrame) -> DataFrame:
+    """The sums of several tables of ``delay_sums`` together."""
+    together = functools.reduce(DataFrame.unionByName, parts)
+    return together.groupBy(*SUMMARY_KEYS).agg(*(F.sum(c).alias(c) for c in SUM_COLUMNS))
+
+
+def means_of_sums(sums: DataFrame) -> DataFrame:
+    """The groups of ``summarize_delays`` from their sums."""
+    return sums.select(*SUMMARY_KEYS, F.try_divide("arr_delay", "arr_known").alias("avg_arr_delay"),
+                       F.try_divide("dep_delay", "dep_known").alias("avg_dep_delay"), "total_flights")

@@ -138,7 +138,7 @@ def rows_to_upsert(new: DataFrame, history: DataFrame, pending: list[Batch], mer
     Rows without a key are only added.
     """
     if not merged or min(pending) > max(merged):
-        return latest_batch_rows(new)
+        return sv.clean_flights(new) if len(pending) == 1 else latest_batch_rows(new)
     clean = sv.clean_flights(new)
     keys = clean.select(KEY).filter(F.col(KEY).isNotNull()).distinct()
     latest = latest_batch_rows(rows_of(history, [*merged, *pending]))

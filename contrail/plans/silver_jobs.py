@@ -115,21 +115,24 @@ def merge_new_batches(lake: lk.Lake, rows: DataFrame, history: DataFrame | None
 
 
 def _write_checkpoint(lake: lk.Lake, merged: list[merge.Batch], version: int,
-                      withdrawn: list[merge.Batch] | None = None) -> None:
+                      withdrawn: list[merge.Batch] | None = None, **derived: int) -> None:
+    """``derived`` names the versions of tables that were brought up to date with this silver version."""
     out = withdrawn_batches(lake) if withdrawn is None else withdrawn
     state = {"merged": [b.as_dict() for b in merged], "withdrawn": [b.as_dict() for b in out],
-             "silver_version": version}
+             "silver_version": version, **derived}
     lk.FileSystem(lake.spark).replace_text(f"{lake.root}/{CHECKPOINT}", json.dumps(state))
 
 
-def merge_batches(lake: lk.Lake, bronze: DataFrame, until: dt.datetime | None = None) -> list[int]:
+def merge_batches(lake: lk.Lake, bronze: DataFrame, until: dt.datetime | None = None,
+                  refresh: Callable[[merge.Batch, DataFrame, int | None], dict[str, int]] | None = None) -> list[int]:
     """Merge the bronze batches not yet merged, in load order; returns new silver versions.
 
     The checkpoint names the merged batches and is rewritten after each version
     commits, so a stopped run resumes with the others: none is merged twice or
     skipped, whatever its load time. All pending dates are read first, so an impossible
     one raises before anything is written. ``until`` stops before the first batch loaded
-    at or after it.
+    at or after it. ``refresh`` gets each batch, the rows it puts into silver and the silver version
+    that these go into; the table versions that it returns are noted in the checkpoint.
     """
     merged = merged_batches(lake)
     listed = bronze if until is None else bronze.filter(F.col("loaded_at") < F.lit(until))
@@ -139,9 +142,11 @@ def merge_batches(lake: lk.Lake, bronze: DataFrame, until: dt.datetime | None =
         _check_dates(merge.rows_of(listed, pending) if done else listed)
     versions = []
     for batch in pending:
-        version = _upsert_into_silver(lake, merge.rows_to_upsert(batch.rows(bronze), bronze, [batch], merged))
+        source = merge.rows_to_upsert(batch.rows(bronze), bronze, [batch], merged)
+        derived = refresh(batch, source, _merged_version(lake)) if refresh else {}
+        version = _upsert_into_silver(lake, source)
         merged = [*merged, batch]
-        _write_checkpoint(lake, merged, version)
+        _write_checkpoint(lake, merged, version, **derived)
         versions.append(version)
     return versions
 
@@ -355,7 +360,9 @@ _LATEST_SILVER = SILVER_ROWS_SQL.replace("FROM flight_records WHERE Cancelled =
                                          "FROM ranked WHERE Cancelled = 0").replace(
     "DepDelay, ArrDelay\n  FROM kept", "DepDelay, ArrDelay, batch_no\n  FROM kept")
 
-MERGE_BATCHES_INTO_SILVER_SQL = _BATCHED + _LATEST_SILVER.replace("WITH kept", ", kept", 1) + """
+BATCHED_SILVER_SQL = _BATCHED + _LATEST_SILVER.replace("WITH kept", ", kept", 1)
+
+MERGE_BATCHES_INTO_SILVER_SQL = BATCHED_SILVER_SQL + """
 SELECT flight_id, year, month, day_of_week, hour, season, date, Airline, Origin, Dest, route,
        DepDelay, ArrDelay
 FROM (SELECT *, max(batch_no) OVER (PARTITION BY flight_id) AS latest FROM silver)
