@@ -1,11 +1,11 @@
-"""Jobs over the route network: ranks of airports and connections that travellers miss."""
+"""Jobs over the route network: ranks of airports, missed connections, earliest arrivals and late sequences."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import connections, network, silver
+from contrail.operators import connections, journeys, late_sequences, network, silver
 from contrail.plans.aircraft_reports import FLOWN_LEGS_SQL
 from contrail.sources import tables
 
@@ -31,3 +31,14 @@ def airport_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each connection between two legs fails because the first one arrives late."""
     return connections.missed_connections(tables.read_table(spark, data_dir, tables.AIRCRAFT_LEGS))
+
+
+def earliest_arrivals_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon travellers from each hub reach every airport on each day, by schedule and as flown."""
+    hubs = tables.airports(spark, data_dir).filter("is_hub").select(F.col("airport_code").alias("hub"))
+    return journeys.earliest_arrivals(tables.read_table(spark, data_dir, tables.AIRCRAFT_LEGS), hubs)
+
+
+def late_airport_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports that aircraft often leave late one after another on one day."""
+    return late_sequences.frequent_sequences(late_sequences.late_departures(tables.read_table(spark, data_dir, tables.AIRCRAFT_LEGS)))
