@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import gold, merge, recent, silver
+from contrail.operators import gold, level_shifts, merge, recent, silver
 from contrail.plans import stages
 from contrail.sources import lake as lk
 from contrail.sources import tables
@@ -220,6 +220,15 @@ def recent_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return recent.recent_delay_features(stages.read_silver(lake))
 
 
+def delay_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a carrier's, an airport's or a route's share of late arrivals moved to a new level."""
+    lake = stages.new_lake(spark)
+    bronze = _bronze(spark, data_dir)
+    merged = merge_new_batches(lake, bronze, bronze) is not None
+    rows = stages.read_silver(lake) if merged else silver.clean_flights(bronze)
+    return level_shifts.level_shifts(level_shifts.monthly_lateness(rows))
+
+
 def upsert_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver of early loads, then the later loads' silver rows upserted as the next version."""
     lake = stages.new_lake(spark)

@@ -11,6 +11,7 @@ repeated from the version it names.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import uuid
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import gold, modeling, silver
+from contrail.operators import gold, modeling, shuffled_inputs, silver
 from contrail.plans import silver_jobs, stages
 from contrail.plans.reports import DELAY_FEATURES_SQL
 from contrail.sources import lake as lk
@@ -227,6 +228,45 @@ def feature_importance_classification(spark: SparkSession, data_dir: str) -> Dat
     return importance_table(spark, train(_lake_with_features(spark, data_dir), [CLASSIFICATION])[0])
 
 
+def permutation_losses(test: DataFrame, regressor: PipelineModel, classifier: PipelineModel) -> DataFrame:
+    """How much worse both models get on ``test`` when the values of one input are dealt out anew.
+
+    One row per input: the rise of the regressor's root mean squared error and the drop of the
+    classifier's accuracy.
+    """
+    spark = test.sparkSession
+    rows = shuffled_inputs.randomly_numbered(test.select(*gold.FEATURE_COLUMNS), gold.FEATURE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = rows.count()
+        versions = [rows.withColumn("Feature", F.lit(""))]
+        versions += [shuffled_inputs.dealt_anew(rows, name, n).withColumn("Feature", F.lit(name)) for name in modeling.INPUT_NAMES]
+        changed = functools.reduce(DataFrame.unionByName, versions)
+        delays = regressor.transform(changed).select("Feature", *gold.FEATURE_COLUMNS, F.col("prediction").alias("delay"))
+        scored = classifier.transform(delays)
+        losses = {r.Feature: r for r in scored.groupBy("Feature").agg(
+            F.sqrt(F.avg((F.col("delay") - F.col("ArrDelay")) ** 2)).alias("rmse"),
+            F.avg((F.col("prediction") == F.col("is_delayed")).cast("double")).alias("accuracy")).collect()}
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame([(name, losses[name].rmse - losses[""].rmse, losses[""].accuracy - losses[name].accuracy)
+                                  for name in modeling.INPUT_NAMES if losses], "Feature string, rmse_rise double, accuracy_drop double")
+
+
+def load_models(lake: lk.Lake) -> tuple[PipelineModel, PipelineModel]:
+    """The regressor and classifier of the last recorded runs, read from where these saved them."""
+    runs = read_runs(lake).groupBy("run_name").agg(F.max_by("model_path", "started_at").alias("path")).collect()
+    paths = {r.run_name: r.path for r in runs}
+    return PipelineModel.load(paths[REGRESSION]), PipelineModel.load(paths[CLASSIFICATION])
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each model input really adds to the forecasts on the holdout, by the saved models."""
+    lake = _lake_with_features(spark, data_dir)
+    train(lake, [REGRESSION, CLASSIFICATION])
+    holdout = modeling.holdout_split(stages.read_features(lake)[0]).filter("is_test")
+    return permutation_losses(holdout, *load_models(lake))
+
+
 def score(features: DataFrame, regressor: PipelineModel, classifier: PipelineModel) -> DataFrame:
     """Both predictions for raw feature rows; unseen categories are coded -1 and still scored."""
     reg = regressor.transform(features).select(*gold.FEATURE_COLUMNS,
