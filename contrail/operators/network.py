@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from contrail.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
-PRECISION = 1e-4  # largest relative error of any rank
+PRECISION = 2e-4  # largest relative error of any rank
 
 
 def route_links(silver: DataFrame) -> DataFrame:
@@ -22,10 +22,10 @@ def network_rank(links: DataFrame, damping: float = DAMPING, precision: float =
 
     Returns ``node``, ``sent`` and ``received`` (its links' weights) and ``rank``; the ranks sum to
     1. A node hands its rank on in proportion to its links' weights, one without links to all nodes
-    alike. Ranks start as shares of the received weight. Each step shrinks the distance to the
-    solution by the damping factor, so the last change bounds what is left; steps go on until that
-    is within ``precision`` of the smallest rank that a node can have. Every step is checkpointed,
-    and only two sums reach the driver. No links give no rows.
+    alike. Ranks start as shares of the received weight. A step passes relative changes on, less
+    what every rank has of its own, so the last step's largest change bounds all further ones
+    together; steps go on until that bound is within ``precision``. Every step is checkpointed, and
+    only three numbers reach the driver. No links give no rows.
     """
     ensure_checkpoint_dir(links.sparkSession)
     sent = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("sent"))
@@ -39,12 +39,12 @@ def network_rank(links: DataFrame, damping: float = DAMPING, precision: float =
     shares = links.join(sent, links["source"] == sent["node"]).select(
         "source", "target", (F.col("weight") / F.col("sent")).alias("share")).checkpoint()
     unsent = F.sum(F.when(F.col("sent") == 0, F.col("rank")).otherwise(0.0))  # of nodes without links
-    change, spare = 1.0, ranks.agg(unsent).first()[0]
-    while change * damping / (1 - damping) > precision * (1 - damping) / n:
+    change, top, spare = 1.0, 1.0, ranks.agg(unsent).first()[0]
+    while change * top * n / (1 - damping) > precision:
         gained = (shares.join(ranks.select(F.col("node").alias("source"), "rank"), "source")
                   .groupBy(F.col("target").alias("node")).agg(F.sum(F.col("rank") * F.col("share")).alias("gained")))
         rank = (1 - damping) / n + damping * (F.coalesce("gained", F.lit(0.0)) + spare / n)
         ranks = ranks.join(gained, "node", "left").select(
-            "node", "sent", "received", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("change")).checkpoint()
-        change, spare = ranks.agg(F.sum("change"), unsent).first()
+            "node", "sent", "received", rank.alias("rank"), F.abs(1 - F.col("rank") / rank).alias("change")).checkpoint()
+        change, top, spare = ranks.agg(F.max("change"), F.max("rank"), unsent).first()
     return ranks.drop("change")
