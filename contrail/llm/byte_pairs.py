@@ -8,7 +8,6 @@ as columns of numpy arrays; a long word has a tree of its own, so its cost stays
 
 from __future__ import annotations
 
-import functools
 import json
 from collections.abc import Iterator
 
@@ -191,27 +190,15 @@ class BytePairs:
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@functools.lru_cache(maxsize=2)
-def _vocabulary(path: str) -> BytePairs:
-    return BytePairs(path)
-
-
-@functools.lru_cache(maxsize=2)
-def _encoder(path: str) -> ChunkEncoder:
-    vocabulary = _vocabulary(path)
-    return ChunkEncoder(vocabulary.encode_strings, vocabulary.pieces, vocabulary.special)
-
-
-def _encoded(batches: Iterator[pa.RecordBatch], vocabulary_path: str) -> Iterator[pa.RecordBatch]:
-    encoder = _encoder(vocabulary_path)
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: BytePairs) -> Iterator[pa.RecordBatch]:
+    encoder = ChunkEncoder(vocabulary.encode_strings, vocabulary.pieces, vocabulary.special)
     for batch in batches:
         for first, ids, offsets in encoder.encode(batch.column("text")):
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(lists)), lists], names=["doc_id", "ids"])
 
 
-def _decoded(batches: Iterator[pa.RecordBatch], vocabulary_path: str) -> Iterator[pa.RecordBatch]:
-    vocabulary = _vocabulary(vocabulary_path)
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: BytePairs) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
@@ -231,16 +218,18 @@ def encode_texts(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     ids. Rows are independent, so repeated doc_id values are fine. Other columns are not read.
     The file at ``vocabulary_path`` must be readable on every executor.
     """
-    return _texts(documents).mapInArrow(lambda batches: _encoded(batches, vocabulary_path), "doc_id long, ids array<int>")
+    return _texts(documents).mapInArrow(lambda batches: _encoded(batches, BytePairs(vocabulary_path)), "doc_id long, ids array<int>")
 
 
 def decode_texts(tokens: DataFrame, vocabulary_path: str) -> DataFrame:
     """Decode ``ids`` back to ``text``, keeping ``doc_id`` and ``ids``; null or no ids give an empty text."""
     return tokens.select("doc_id", "ids").mapInArrow(
-        lambda batches: _decoded(batches, vocabulary_path), "doc_id long, ids array<int>, text string")
+        lambda batches: _decoded(batches, BytePairs(vocabulary_path)), "doc_id long, ids array<int>, text string")
 
 
 def round_trip_texts(documents: DataFrame, vocabulary_path: str) -> DataFrame:
-    """``encode_texts`` followed by ``decode_texts``, in one pass that loads the vocabulary once per worker."""
-    return _texts(documents).mapInArrow(
-        lambda batches: _decoded(_encoded(batches, vocabulary_path), vocabulary_path), "doc_id long, ids array<int>, text string")
+    """``encode_texts`` followed by ``decode_texts``, in one pass that loads the vocabulary once per task."""
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = BytePairs(vocabulary_path)  # not kept, since a reused worker would hold it through later jobs
+        return _decoded(_encoded(batches, vocabulary), vocabulary)
+    return _texts(documents).mapInArrow(round_trip, "doc_id long, ids array<int>, text string")

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 MIN_GOOD_SHARE = 0.5
 BOUND_DEVIATIONS = 1.645  # a one-sided 95 % bound
 LEVELS = ["host", "domain", "suffix"]
+# A last label, or one of a country with the usual name for its kind of site before it, as in co.uk.
+SUFFIX = r"(?:(?:ac|co|com|edu|gov|net|or|org)\.[a-z]{2}|[^.]*)$"
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -29,9 +31,9 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 
 def _with_levels(rows: DataFrame) -> DataFrame:
-    """Registered domain (the last two labels) and suffix (the last label) of each host."""
-    return (rows.withColumn("domain", F.substring_index("host", ".", -2))
-            .withColumn("suffix", F.substring_index("host", ".", -1)))
+    """Registered domain (the suffix and one label before it) and suffix of each host."""
+    return (rows.withColumn("domain", F.regexp_extract("host", rf"(?:[^.]*\.)?{SUFFIX}", 0))
+            .withColumn("suffix", F.regexp_extract("host", SUFFIX, 0)))
 
 
 def host_reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -53,7 +55,8 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
         here = counts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("k").alias("k")).join(prior, [*dict.fromkeys([above, "one"])])
         noise = F.col("mean") * (1 - F.col("mean"))
         excess = F.sum(F.pow(F.col("k") - F.col("n") * F.col("mean"), 2) - F.col("n") * noise)
-        spread = here.groupBy("one").agg((excess / F.sum(F.col("n") * (F.col("n") - 1) * noise)).alias("spread"))
+        # Null, and so the usual spread, where no group has two labelled pages to compare.
+        spread = here.groupBy("one").agg(F.try_divide(excess, F.sum(F.col("n") * (F.col("n") - 1) * noise)).alias("spread"))
         spread = spread.select("one", F.least(F.lit(0.5), F.greatest(F.lit(0.001), F.coalesce("spread", F.lit(0.1)))).alias("spread"))
         shrunk = here.join(spread, "one").withColumn("strength", 1 / F.col("spread") - 1)
         shrunk = shrunk.withColumn("weight", F.col("n") + F.col("strength"))

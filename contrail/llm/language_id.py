@@ -28,9 +28,8 @@ LONGEST_PIECE = 12  # bytes
 ROUNDS = 3
 FLOOR = 1e-7  # of any piece's probability, so that no word is impossible
 TEMPERATURE = 0.05  # words of a text are not independent, so their product overstates the odds
-_BATCH_BYTES = 6 << 20
 _FIT_WORDS = 1 << 14
-_FIT_BYTES = 40  # longer words are not learned from
+_FIT_BYTES = 40  # longer runs of letters, as of languages without spaces, are learned from in parts
 _SLOT_BITS = np.uint64(44)
 _BYTE = np.arange(256)
 _ASCII_LETTER = ((_BYTE >= 65) & (_BYTE <= 90)) | ((_BYTE >= 97) & (_BYTE <= 122))
@@ -53,20 +52,24 @@ class PieceModel:
         lengths = np.array([len(p) for p in pieces])
         ends = np.cumsum(lengths)
         hashes = span_hashes(np.frombuffer(b"".join(pieces), np.uint8), ends - lengths, ends)
-        _, first = np.unique(hashes >> _SLOT_BITS, return_index=True)  # one piece per slot: the shortest
-        self._hashes = np.append(hashes[first], np.uint64(0))
-        self._slots = np.full(1 << (64 - int(_SLOT_BITS)), len(first), np.int32)
-        self._slots[hashes[first] >> _SLOT_BITS] = np.arange(len(first))
+        self._hashes = np.append(np.sort(hashes), np.uint64((1 << 64) - 1))
+        slots = self._hashes[:-1] >> _SLOT_BITS
+        self._slots = np.searchsorted(slots, np.arange(1 << (64 - int(_SLOT_BITS)), dtype=np.uint64)).astype(np.int32)
+        self._steps = int(np.bincount(slots.astype(np.int64)).max()) - 1  # pieces of one slot lie side by side
         # The last row is for byte runs that are no piece.
-        self.probabilities = np.full((len(first) + 1, len(languages)), 1 / len(first))
+        self.probabilities = np.full((len(pieces) + 1, len(languages)), 1 / len(pieces))
         self.probabilities[-1] = 0
 
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         found = self._slots[hashes >> _SLOT_BITS]
+        for _ in range(self._steps):
+            found = found + (self._hashes[found] < hashes)
         return np.where(self._hashes[found] == hashes, found, len(self._hashes) - 1)
 
     def log_probabilities(self, hasher: SpanHasher, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The log probability of each word in each language, one row per word."""
+        if not self.languages:
+            return np.zeros((len(starts), 0))
         order = np.argsort(starts - ends, kind="stable")  # longest first, so the words in work stay in front
         starts, lengths = starts[order], (ends - starts)[order]
         result = np.zeros((len(starts), len(self.languages)))
@@ -143,7 +146,8 @@ def train_language_model(documents: DataFrame, vocabulary_path: str, sample_text
     text = F.translate(F.col("text").cast("string"), string.ascii_uppercase, string.ascii_lowercase)
     rows = (known.where(chance < F.element_at(shares, F.col("lang")))
             .select("lang", F.explode(F.regexp_extract_all(text, F.lit(r"[a-z\x{80}-\x{10FFFF}]+"), F.lit(0))).alias("word"))
-            .where(F.octet_length("word") <= _FIT_BYTES)
+            .select("lang", F.explode(F.when(F.octet_length("word") <= _FIT_BYTES, F.array("word")).otherwise(
+                F.regexp_extract_all("word", F.lit(f".{{1,{_FIT_BYTES // 4}}}"), F.lit(0)))).alias("word"))
             .groupBy("word").pivot("lang", model.languages).count().na.fill(0).toArrow())
     words = [w.encode() for w in rows["word"].to_pylist()]
     if words:
@@ -152,10 +156,10 @@ def train_language_model(documents: DataFrame, vocabulary_path: str, sample_text
     return model
 
 
-def _likeliest(texts: pa.Array, model: PieceModel) -> tuple[list[str], list[float]]:
-    """The likeliest language of each text and its posterior probability."""
-    names, scores = [], []
-    for first, data, offsets in text_chunks(texts, _BATCH_BYTES):
+def _likeliest(texts: pa.Array, model: PieceModel) -> tuple[np.ndarray, list[str], list[float]]:
+    """Whether each text has a letter, its likeliest language and that one's posterior probability."""
+    lettered, names, scores = [], [], []
+    for first, data, offsets in text_chunks(texts):
         data = LOWER[data]
         starts, ends, counts = word_spans(data, offsets, ~_LETTER)
         hasher = SpanHasher(data)
@@ -166,14 +170,15 @@ def _likeliest(texts: pa.Array, model: PieceModel) -> tuple[list[str], list[floa
         total = (sums[bounds[1:]] - sums[bounds[:-1]]) * TEMPERATURE
         plain = np.diff(np.concatenate([[0], np.cumsum(_ASCII_LETTER[data])])[offsets]) > 0
         for i, row in enumerate(total):
-            if model.languages and (plain[i] or any(map(str.isalpha, texts[first + i].as_py() or ""))):
+            lettered.append(bool(plain[i]) or any(map(str.isalpha, texts[first + i].as_py() or "")))
+            if model.languages and lettered[-1]:
                 best = int(row.argmax())
                 names.append(model.languages[best])
                 scores.append(float(1 / np.exp(row - row[best]).sum()))
             else:
                 names.append(UNDETERMINED)
                 scores.append(0.0)
-    return names, scores
+    return np.array(lettered, bool), names, scores
 
 
 def identify_languages(documents: DataFrame, model: PieceModel) -> DataFrame:
@@ -185,17 +190,22 @@ def identify_languages(documents: DataFrame, model: PieceModel) -> DataFrame:
     """
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = _likeliest(batch.column("text"), model)
+            _, names, scores = _likeliest(batch.column("text"), model)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              names=["doc_id", "language", "score"])
     return documents.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text").mapInArrow(
         identify, "doc_id long, language string, score double")
 
 
-def keep_identified(documents: DataFrame, model: PieceModel, least_score: float = 0.3) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` has a language of at least ``least_score``."""
+def keep_identified(documents: DataFrame, model: PieceModel) -> DataFrame:
+    """The rows, with all their columns, whose ``text`` is in some language.
+
+    Only texts without a letter go. How sure the model is doesn't count, since that falls with
+    the number of languages; if none was learned, all texts with letters stay.
+    """
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = _likeliest(batch.column("text"), model)
-            yield batch.filter(pa.array([n != UNDETERMINED and s >= least_score for n, s in zip(names, scores, strict=True)], pa.bool_()))
+            lettered, names, _ = _likeliest(batch.column("text"), model)
+            known = np.array([n != UNDETERMINED for n in names], bool) | (not model.languages)
+            yield batch.filter(pa.array(lettered & known))
     return documents.mapInArrow(keep, documents.schema)
