@@ -80,12 +80,13 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
                              weights, total_share, max_passes)
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.withColumn("before", F.coalesce(F.sum("range_size").over(earlier), F.lit(0)))
-    plan = (ranges.alias("r").join(targets.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
-            .select(F.col("r.source").alias("in_source"), F.col("range").alias("in_range"), "before", "source_size", "target"))
+    # Never null, so that sums and join find rows dealt out alike and whole rows move only once.
+    name = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("name")
+    plan = (ranges.select(name, "range", "before").join(targets.select(name, "source_size", "target"), "name"))
 
-    within = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = keys.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    joined = placed.join(plan, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("range") == F.col("in_range")))
+    within = Window.partitionBy("name", "range").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    placed = keys.select("*", name).withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    joined = placed.join(plan, ["name", "range"])
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     rest = F.col("target") - F.col("whole") * F.col("source_size")
     middle = F.col("before") + F.col("within") + F.col("size") / 2
