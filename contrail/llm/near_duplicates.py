@@ -270,12 +270,30 @@ def near_duplicates(documents: DataFrame, percent: int = 80,
                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Group texts whose shingle sets are at least ``percent`` per cent alike.
 
-    ``documents`` needs a unique ``doc_id`` (long) and ``text``; other columns are not read.
-    Returns one row per document: ``doc_id``, ``n_shingles`` (set size), ``component_id`` (the
-    smallest doc_id it reaches over links, itself included) and ``kept`` (true for that smallest
-    one). Null, empty and blank texts have an empty set and stay alone. An empty table gives an
-    empty result.
+    ``documents`` needs ``doc_id`` (long) and ``text``; other columns are not read. Returns one row
+    per input row: ``doc_id``, ``n_shingles`` (set size), ``component_id`` (the smallest doc_id it
+    reaches over links, itself included) and ``kept`` (true for that smallest one). Null, empty and
+    blank texts have an empty set and stay alone. If a doc_id repeats or is null, its rows are
+    grouped by their own texts, one row of each group is kept, and a group without any doc_id has a
+    null ``component_id``. An empty table gives an empty result.
     """
+    ids = documents.groupBy(F.col("doc_id").cast("long").alias("doc_id")).count()
+    if ids.where("doc_id is null or count > 1").isEmpty():
+        return _group_texts(documents, percent, shingle_words)
+    stored = fresh_dir(documents.sparkSession, "keyed-texts")
+    (documents.select(F.monotonically_increasing_id().alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+     .write.parquet(stored))
+    rows = documents.sparkSession.read.parquet(stored)
+    groups = _group_texts(rows.select(F.col("row_key").alias("doc_id"), "text"), percent, shingle_words)
+    found = (groups.select(F.col("doc_id").alias("row_key"), "n_shingles", F.col("component_id").alias("group"))
+             .join(rows.select("row_key", "doc_id"), "row_key"))
+    least = found.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("least"))
+    return found.join(least, "group").select("doc_id", "n_shingles", F.col("least.doc_id").alias("component_id"),
+                                             (F.col("row_key") == F.col("least.row_key")).alias("kept"))
+
+
+def _group_texts(documents: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """The groups of texts with unique doc_ids."""
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                              F.col("text").cast("string").alias("text"))

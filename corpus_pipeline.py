@@ -26,13 +26,13 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: st
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % or more of its five-word shingles."""
     stored = fresh_dir(spark, "keyed-documents")  # doc_id may repeat or be null, so every row gets a key
-    documents.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(stored)
+    documents.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")).write.parquet(stored)
     rows = spark.read.parquet(stored)
-    groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"))
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "row.text"))
     smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
-    kept = (rows.select("row_key", "doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
+    kept = (rows.select("row_key", "row.doc_id").join(groups.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
             .groupBy("component_id").agg(smallest.alias("kept")).select("kept.row_key"))
-    return rows.join(kept, "row_key", "left_semi").select(documents.columns)
+    return rows.join(kept, "row_key", "left_semi").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -129,3 +129,11 @@ def test_one_very_long_vector_leaves_the_nearest_of_others_alone(spark):
     found = {(r.query_id, r.vec_id) for r in nearest_vectors(table, F.col("vec_id") % 20 == 0, most=20).collect()}
     best = {(q, int(i)) for q in range(0, 300, 20) for i in [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:20]}
     assert len(found & best) >= 0.95 * len(best)
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    one, two = (" ".join(f"{name}{n}" for n in range(60)) for name in "ab")
+    rows = [(None, one), (None, one + " more"), (5, two), (5, one), (3, two + " more"), (None, None), (9, "")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=85).collect()
+    assert sorted(map(str, (tuple(r) for r in found))) == sorted(map(str, [
+        (None, 56, 5, False), (None, 57, 5, False), (5, 56, 3, False), (5, 56, 5, True), (3, 57, 3, True), (None, 0, None, True), (9, 0, 9, True)]))
