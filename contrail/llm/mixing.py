@@ -61,7 +61,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
     ``target`` (its source's budget), ``passes`` (times taken) and ``taken`` (words taken). A
     source's taken words differ from its target by half a document at most. Null and blank texts
     have size 0. Rows with one doc_id draw one key and are ordered by size then, so they are taken
-    separately; rows without one draw by their text. With ``whole_rows`` the input row comes along as
+    separately, and if their sizes are equal too, by their text; rows without one draw by their text. With ``whole_rows`` the input row comes along as
     the struct ``row``. An empty table gives an empty result.
     """
     size = F.size(words(F.col("text").cast("string"))).cast("long")
@@ -69,8 +69,8 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
     chance = (F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
     row = ["row"] if whole_rows else []
     work = fresh_dir(documents.sparkSession, "mixing")
-    (documents.select("doc_id", "source", size.alias("size"), text.alias("text"), *(F.struct("*").alias(name) for name in row))
-     .select("doc_id", "source", "size", *row, (-F.log(chance) / quality_weight(F.col("text"), F.col("size"))).alias("key"))
+    (documents.select("doc_id", "source", size.alias("size"), text.alias("text"), F.xxhash64(text).alias("tie"), *(F.struct("*").alias(name) for name in row))
+     .select("doc_id", "source", "size", "tie", *row, (-F.log(chance) / quality_weight(F.col("text"), F.col("size"))).alias("key"))
      .withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES).cast("int"))
      .write.parquet(f"{work}/keys"))
     keys = documents.sparkSession.read.parquet(f"{work}/keys")
@@ -84,7 +84,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
     name = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("name")
     plan = (ranges.select(name, "range", "before").join(targets.select(name, "source_size", "target"), "name"))
 
-    within = Window.partitionBy("name", "range").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("name", "range").orderBy("key", "doc_id", "size", "tie").rowsBetween(Window.unboundedPreceding, -1)
     placed = keys.select("*", name).withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0)))
     joined = placed.join(plan, ["name", "range"])
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
