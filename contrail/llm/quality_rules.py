@@ -16,11 +16,34 @@ SPACES = " \t\n\x0b\f\r"
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# Frequent short words of English, French, German and Spanish.
-STOP_WORDS = ["the", "of", "and", "to", "in", "that", "is", "on", "for", "with", "as", "at", "by", "are", "was",
-              "le", "la", "les", "de", "des", "et", "en", "un", "une", "du", "que", "dans", "pour", "est",
-              "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "im", "ein", "auf", "dem",
-              "el", "los", "las", "y", "del", "se", "con", "por", "una", "su", "al", "lo"]
+# Frequent short words, by language.
+STOP_WORDS = {
+    "Arabic": ["في", "من", "على", "إلى", "أن", "هذا"],
+    "Czech": ["je", "že", "se", "na", "jsem", "jako"],
+    "Dutch": ["de", "het", "een", "van", "dat", "niet", "op", "te"],
+    "English": ["the", "of", "and", "to", "in", "that", "is", "on", "for", "with", "as", "at", "by", "are", "was"],
+    "Finnish": ["ja", "on", "ei", "että", "oli", "mutta"],
+    "French": ["le", "la", "les", "de", "des", "et", "en", "un", "une", "du", "que", "dans", "pour", "est"],
+    "German": ["der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "im", "ein", "auf", "dem"],
+    "Greek": ["και", "το", "να", "του", "της", "είναι"],
+    "Hebrew": ["של", "את", "על", "לא", "הוא"],
+    "Hindi": ["के", "है", "में", "की", "और", "का"],
+    "Hungarian": ["az", "és", "hogy", "nem", "egy"],
+    "Indonesian": ["yang", "dan", "di", "ini", "itu", "dengan"],
+    "Italian": ["il", "di", "che", "per", "non", "della", "sono"],
+    "Norwegian": ["og", "det", "er", "til", "på", "ikke"],
+    "Polish": ["na", "nie", "się", "jest", "że", "do"],
+    "Portuguese": ["os", "do", "da", "em", "um", "uma", "não", "para"],
+    "Romanian": ["și", "în", "cu", "nu", "pe", "este"],
+    "Russian": ["и", "в", "не", "на", "что", "он", "с", "как"],
+    "Spanish": ["el", "los", "las", "y", "del", "se", "con", "por", "una", "su", "al", "lo"],
+    "Swahili": ["ya", "wa", "kwa", "na", "katika"],
+    "Swedish": ["och", "att", "det", "som", "på", "är", "av"],
+    "Turkish": ["ve", "bir", "bu", "için", "ile"],
+    "Vietnamese": ["và", "của", "là", "có", "không"],
+}
+# Words in other scripts, many of which put no spaces between words, count as stop words as well.
+OTHER_SCRIPT_RUN = r"[\p{L}&&[^\p{IsLatin}\p{IsCyrillic}\p{IsGreek}\p{IsArabic}\p{IsHebrew}\p{IsDevanagari}]]+"
 
 # Measure, numerator, denominator, least and greatest accepted ratio (None: no limit).
 RULES = [
@@ -74,6 +97,8 @@ def _repeated_words(windows: Column) -> Column:
 
 
 def _counts(text: Column) -> Column:
+    stop_words = sorted({word for words_ in STOP_WORDS.values() for word in words_})
+
     def over(words_: Column, lines: Column, windows: Column) -> Column:
         return F.struct(
             F.size(words_).alias("n_words"),
@@ -82,7 +107,8 @@ def _counts(text: Column) -> Column:
             F.size(lines).alias("n_lines"),
             (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
             _repeated_words(windows).alias("n_repeat_words"),
-            F.size(F.filter(words_, lambda word: F.lower(word).isin(STOP_WORDS))).alias("n_stop_words"),
+            (F.size(F.filter(words_, lambda word: F.lower(word).isin(stop_words)))
+             + F.regexp_count(text, F.lit(OTHER_SCRIPT_RUN))).alias("n_stop_words"),
             F.regexp_count(text, F.lit(r"\p{Lu}{2,}")).alias("n_capital_runs"),
             F.size(F.filter(words_, lambda word, at: word == F.get(words_, at - 1))).alias("n_twins"))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
