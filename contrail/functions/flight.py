@@ -110,8 +110,17 @@ def utc_iso_text(ts: Column | str, session_time_zone: str) -> Column:
 
 
 def shortest_number_text(x: Column | str) -> Column:
-    """A number as text without a redundant ``.0`` (9.0 -> ``9``, -2.5 -> ``-2.5``)."""
-    return F.regexp_replace(_col(x).cast("string"), r"\.0$", "")
+    """A number as text without exponent or redundant zeros (9.0 -> ``9``, 5.0E-4 -> ``0.0005``).
+
+    Doubles beyond 1e28 or closer to zero than 1e-20 keep their exponent.
+    """
+    number = _col(x)
+    text = number.cast("string")
+    size = F.abs(number.cast("double"))
+    digits = F.coalesce(F.when(size >= 1, text.try_cast("decimal(38,10)").cast("string")),
+                        F.when((size < 1) & (size >= 1e-20), text.try_cast("decimal(38,37)").cast("string")))
+    plain = F.regexp_replace(digits, r"\.?0+$", "")
+    return F.when(text.contains("E") & ~digits.contains("E"), plain).otherwise(F.regexp_replace(text, r"\.0$", ""))
 
 
 def scheduled_departure(date: Column | str, hhmm: Column | str) -> Column:

@@ -78,8 +78,8 @@ def column_profile(df: DataFrame, session_time_zone: str = "UTC") -> DataFrame:
     Null counts and ranges come from one wide aggregate. Distinct counts come
     from unpivoting to (column, value) and grouping, which partially
     aggregates per task, instead of one distinct-expansion per column.
-    Numbers compare numerically and strings by code point; doubles are
-    compared by value (grouping normalises -0.0 and NaN).
+    Values are counted as their own type: whole numbers exactly, doubles by
+    value (grouping normalises -0.0 and NaN), strings by code point.
     """
     fields = df.schema.fields
     wide = df.agg(
@@ -96,18 +96,19 @@ def column_profile(df: DataFrame, session_time_zone: str = "UTC") -> DataFrame:
         for i, f in enumerate(fields)])).alias("p")).select("p.*")
 
     def typed(f: T.StructField, i: int):
-        is_str = isinstance(f.dataType, T.StringType)
-        is_ts = isinstance(f.dataType, T.TimestampType)
-        c = F.col(f.name)
-        return F.struct(
-            F.lit(i).alias("pos"),
-            (c if is_str else F.lit(None).cast("string")).alias("s"),
-            (c.cast("double") if not (is_str or is_ts) else F.lit(None).cast("double")).alias("d"),
-            (c if is_ts else F.lit(None).cast("timestamp")).alias("t"),
-        )
+        if isinstance(f.dataType, T.FractionalType) and not isinstance(f.dataType, T.DecimalType):
+            own = "double"
+        elif isinstance(f.dataType, (T.IntegralType, T.TimestampType)):
+            own = "bigint" if isinstance(f.dataType, T.IntegralType) else "timestamp"
+        else:
+            own = "string"
+        return F.struct(F.lit(i).alias("pos"), *[
+            (F.col(f.name) if kind == own else F.lit(None)).cast(kind).alias(name)
+            for name, kind in (("s", "string"), ("d", "double"), ("l", "bigint"), ("t", "timestamp"))])
 
     cells = df.select(F.explode(F.array(*[typed(f, i) for i, f in enumerate(fields)])).alias("v")) \
-        .select("v.*").filter(F.col("s").isNotNull() | F.col("d").isNotNull() | F.col("t").isNotNull())
+        .select("v.*").filter(
+            F.col("s").isNotNull() | F.col("d").isNotNull() | F.col("l").isNotNull() | F.col("t").isNotNull())
     distinct = cells.distinct().groupBy("pos").agg(F.count(F.lit(1)).alias("distinct"))
     return (per_column.join(distinct, "pos", "left")
             .select("column_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
