@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.operators import merge
 from contrail.plans import silver_jobs as S
@@ -145,3 +146,18 @@ def test_impossible_date_stops_the_merge_before_any_write(spark):
     with pytest.raises(Exception):
         S.merge_batches(lake, spark.createDataFrame([good, bad], FLIGHT_COLUMNS))
     assert lake.table(lk.SILVER).latest_version() is None
+
+
+def test_merging_batches_stores_only_their_own_rows(spark):
+    # Flights made up for this test; all lie in one month, and the last batch turns up late.
+    first, second, third, late = (spark.createDataFrame([_flight(f"2021-03-{day}", f"{day}.csv", 900, float(day)),
+                                                         _flight(f"2021-03-{day}", f"{day}.csv", 1000 + int(day), 0.0)], FLIGHT_COLUMNS)
+                                  for day in ("02", "04", "05", "03"))
+    lake, unread = stages.new_lake(spark), first.withColumn("FlightDate", F.raise_error(F.lit("history was read")).cast("string"))
+    versions = S.merge_batches(lake, first.unionByName(second).unionByName(third))
+    versions.append(S.merge_new_batches(lake, late, history=unread))
+    table = lake.table(lk.SILVER)
+    assert versions == [0, 1, 2, 3]
+    assert [spark.read.parquet(table.version_path(v)).count() for v in versions] == [2, 2, 2, 2]
+    stands = [sorted((r.flight_id[-4:], r.DepDelay) for r in stages.read_silver(lake, v).collect()) for v in versions]
+    assert [dict(s)["_900"] for s in stands] == [2.0, 4.0, 5.0, 5.0] and [len(s) for s in stands] == [2, 3, 4, 5]
