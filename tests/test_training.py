@@ -86,3 +86,9 @@ def test_forests_pass_their_bounds_and_saved_models_score_alike(spark, small_dir
     assert abs(sum(r.Importance for r in imp) - 1) < 1e-6
     scored = T.score_flights_with_saved_models(spark, small_dir)
     assert scored.count() == T._features(spark, small_dir).count()
+
+
+def test_forests_get_no_more_partitions_for_ever_more_rows(spark):
+    rows = spark.range(100).toDF("DepDelay")
+    assert T.spread(rows, 1_000).rdd.getNumPartitions() == T.LEAST_PARTITIONS
+    assert T.spread(rows, 100_000_000).rdd.getNumPartitions() == T.MOST_PARTITIONS
