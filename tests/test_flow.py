@@ -71,7 +71,7 @@ def test_merge_ignores_a_version_written_after_the_last_checkpoint(spark, odd_di
     lake = stages.new_lake(spark)
     S.merge_batches(lake, raw, until=ordered[-1].loaded_at)
     # The last batch's version is written, but its checkpoint is never saved.
-    S._upsert_into_silver(lake, merge.latest_batch_rows(ordered[-1].rows(raw)))
+    stages.upsert_silver(lake, S._merged_version(lake), merge.latest_batch_rows(ordered[-1].rows(raw)))
     assert S.merge_new_batches(lake, raw) is not None
     assert_same_bag(stages.read_silver(lake), duck(odd_dir), S.MERGE_BATCHES_INTO_SILVER_SQL)
     assert S.merge_new_batches(lake, raw) is None
