@@ -41,6 +41,12 @@ MANIFEST = "_partitions.json"
 LAYERS = "_layers.json"
 
 
+@functools.lru_cache(maxsize=1)
+def _path_class(jvm):
+    """Finding a class by its package takes several calls to the JVM, so it is done once."""
+    return jvm.org.apache.hadoop.fs.Path
+
+
 class FileSystem:
     """Thin access to the Hadoop FileSystem of a path, through Spark's JVM."""
 
@@ -50,7 +56,7 @@ class FileSystem:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _path(self, path: str):
-        return self._jvm.org.apache.hadoop.fs.Path(path)
+        return _path_class(self._jvm)(path)
 
     def _fs(self, path: str):
         return self._path(path).getFileSystem(self._conf)
@@ -158,13 +164,13 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """Committed versions, in ascending order."""
-        fs = self.fs
-        return [v for v in self.all_version_dirs()
-                if fs.exists(f"{self.version_path(v)}/{SUCCESS_MARKER}")]
+        return [v for v in self.all_version_dirs() if self.is_committed(v)]
+
+    def is_committed(self, version: int) -> bool:
+        return self.fs.exists(f"{self.version_path(version)}/{SUCCESS_MARKER}")
 
     def latest_version(self) -> int | None:
-        committed = self.versions()
-        return committed[-1] if committed else None
+        return next(filter(self.is_committed, reversed(self.all_version_dirs())), None)
 
     def exists(self) -> bool:
         return self.latest_version() is not None
@@ -292,13 +298,13 @@ class VersionedTable:
             return [self.version_path(version)]
         return [f"{self.version_path(v)}/{p}" for p, held in sorted(self.layers(version).partitions.items()) for v in held]
 
+    def shared_versions(self) -> dict[int, set[int]]:
+        """For every committed version the other ones whose partitions it reads."""
+        return {v: {*self.layers(v).order} - {v} if self.manifest(v) is not None else set() for v in self.versions()}
+
     def referenced_versions(self) -> set[int]:
         """Versions holding partitions that another committed version still reads."""
-        used: set[int] = set()
-        for v in self.versions():
-            if self.manifest(v) is not None:
-                used |= {*self.layers(v).order} - {v}
-        return used
+        return set().union(*self.shared_versions().values())
 
     def read(self, version: int | None = None, within: str = "") -> tuple[DataFrame, int]:
         """The rows of ``version`` (the latest committed when None) and its number.
@@ -310,7 +316,7 @@ class VersionedTable:
             version = self.latest_version()
             if version is None:
                 raise FileNotFoundError(f"table {self.path} has no committed version")
-        elif version not in self.versions():
+        elif not self.is_committed(version):
             raise FileNotFoundError(f"table {self.path} has no committed version {version}")
         found = self.manifest(version)
         if found is None:
@@ -437,17 +443,24 @@ def reserve_version_dir(table: VersionedTable, version: int) -> str:
 
 
 def delete_version_dirs(spark: SparkSession, version_dirs: list[str]) -> list[str]:
-    """Delete version directories made by this process; returns those removed."""
+    """Delete version directories made by this process; returns those removed.
+
+    What the versions of a table share is read once, not again for each directory.
+    """
     fs = FileSystem(spark)
-    removed = []
+    removed, shared = [], {}
     for d in version_dirs:
         table_dir, name = d.rstrip("/").rsplit("/", 1)
         m = VERSION_DIR.match(name)
         if not (created_here(d) and m):
             continue
         # A directory still holding partitions of a newer version is kept whole.
-        if int(m.group(1)) in VersionedTable(spark, table_dir).referenced_versions():
+        if table_dir not in shared:
+            shared[table_dir] = VersionedTable(spark, table_dir).shared_versions()
+        version = int(m.group(1))
+        if any(version in read for read in shared[table_dir].values()):
             continue
         fs.delete(d)
+        shared[table_dir].pop(version, None)
         removed.append(d)
     return removed

@@ -54,3 +54,17 @@ def test_replaced_text_is_whole_and_leaves_no_staged_files(spark, tmp_path):
     assert fs.read_text(target) == '{"batch_id": 1}'
     assert [n for n in fs.list_names(str(tmp_path / "records")) if not n.endswith(".crc")] == [
         "job.json"]
+
+
+def test_deleting_versions_reads_once_what_they_share(spark, tmp_path, monkeypatch):
+    from contrail.sources import lake as lk
+
+    table = lk.VersionedTable(spark, str(tmp_path / "flights"))
+    for _ in range(4):
+        table.write(spark.range(1))
+    reads, versions = [], lk.VersionedTable.versions
+    monkeypatch.setattr(lk.VersionedTable, "versions", lambda self: reads.append(self.path) or versions(self))
+    expired = [table.version_path(v) for v in range(3)]
+    assert lk.delete_version_dirs(spark, expired) == expired
+    assert len(reads) == 1
+    assert versions(table) == [3]
