@@ -82,3 +82,12 @@ def test_packed_documents_hold_the_ids_of_the_library(spark, tmp_path):
 def test_no_documents_give_no_sequences(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY)
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
+
+
+def test_pieces_are_stored_as_bytes_and_returned_as_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY)
+    packed = packing.pack_documents(spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string"), path)
+    leaves = packed._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert all("ARRAY" not in leaves.apply(i).schema().toDDL() for i in range(leaves.size()))
+    assert {r.doc_id: r.ids for r in packed.collect()} == {
+        1: Tokenizer.from_file(path).encode("one two", add_special_tokens=False).ids + [0], 2: [0]}
